@@ -141,15 +141,37 @@ def zone_rollup(
     group crosses the join.  Null group values are groups of their own; trips
     whose id is null or unknown drop out in the join.
     """
+    return multi_zone_rollup(trips, zones, [(trip_key, zone_columns)], measures, trip_groups)
+
+
+def multi_zone_rollup(
+    trips: DataFrame,
+    zones: DataFrame,
+    roles: list[tuple[str, dict[str, str]]],
+    measures: dict[str, Measure],
+    trip_groups: list[str | Column] | None = None,
+) -> DataFrame:
+    """zone_rollup for several zone roles at once, e.g. pickup and drop-off borough.
+
+    Each role is (trip key, {lookup column: output name}); a trip must match
+    the lookup in every role (inner joins).  Trips are pre-aggregated per
+    combination of ids, which is bounded by the zone domain, not by the data.
+    """
     trip_groups = trip_groups or []
     group_cols = [F.col(g) if isinstance(g, str) else g for g in trip_groups]
+    id_cols = [F.col(key).alias(f"_zone_id{i}") for i, (key, _) in enumerate(roles)]
     partial_cols = [c for name, m in measures.items() for c in _partials(name, m)]
-    per_id = trips.groupBy(F.col(trip_key).alias("_zone_id"), *group_cols).agg(*partial_cols)
-    group_names = per_id.columns[1 : 1 + len(group_cols)]
-    lookup = clean_zone_lookup(zones).select(
-        F.col("LocationID").alias("_zone_id"), *[F.col(src).alias(dst) for src, dst in zone_columns.items()]
-    )
-    joined = per_id.join(lookup, "_zone_id", "inner")
-    keys = group_names + list(zone_columns.values())
+    per_id = trips.groupBy(*id_cols, *group_cols).agg(*partial_cols)
+    group_names = per_id.columns[len(roles) : len(roles) + len(group_cols)]
+    cleaned = clean_zone_lookup(zones)
+    joined = per_id
+    zone_names: list[str] = []
+    for i, (_, zone_columns) in enumerate(roles):
+        lookup = cleaned.select(
+            F.col("LocationID").alias(f"_zone_id{i}"), *[F.col(src).alias(dst) for src, dst in zone_columns.items()]
+        )
+        joined = joined.join(lookup, f"_zone_id{i}", "inner")
+        zone_names += list(zone_columns.values())
+    keys = group_names + zone_names
     merged = joined.groupBy(*keys).agg(*[_merge(name, m) for name, m in measures.items()])
     return merged.select(*keys, *measures.keys())
