@@ -74,6 +74,15 @@ def write_zone_csv(zones: DataFrame, path: str, inputs: list[str] | tuple[str, .
     return path
 
 
+# How each landed dataset is stored under a data root.
+LANDED_FORMATS = {"trip_records": "parquet", "taxi_zones": "csv"}
+
+
+def landed_path(root: str, dataset: str) -> str:
+    """Folder of a landed dataset: ``<root>/<dataset>.<format>``."""
+    return f"{root.rstrip('/')}/{dataset}.{LANDED_FORMATS[dataset]}"
+
+
 def land_taxi_inputs(
     spark: SparkSession,
     trips: DataFrame,
@@ -83,14 +92,15 @@ def land_taxi_inputs(
 ) -> DataFrame:
     """Land trips as Parquet and zones as CSV under one data root and report them.
 
-    Each dataset replaces any earlier copy at ``<root>/trip_records`` and
-    ``<root>/taxi_zones``; landing twice gives the same result.  Returns one
+    Each dataset replaces any earlier copy at ``<root>/trip_records.parquet``
+    and ``<root>/taxi_zones.csv`` (folders of part files); landing twice gives
+    the same result.  Returns one
     row per dataset with the number of rows read back.
     """
     root = data_root.rstrip("/")
     guard_target(root, inputs)
-    trips_path = write_parquet(trips, f"{root}/trip_records", inputs)
-    zones_path = write_zone_csv(zones, f"{root}/taxi_zones", inputs)
+    trips_path = write_parquet(trips, landed_path(root, "trip_records"), inputs)
+    zones_path = write_zone_csv(zones, landed_path(root, "taxi_zones"), inputs)
     landed_trips = read_trip_records(spark, trips_path, check=False)
     landed_zones = read_zone_csv(spark, zones_path)
     return landed_trips.groupBy().count().select(
@@ -127,7 +137,7 @@ def landed_file_inventory(spark: SparkSession, data_root: str) -> DataFrame:
         ("trip_records", ".parquet", lambda p: spark.read.parquet(p)),
         ("taxi_zones", ".csv", lambda p: read_zone_csv(spark, p)),
     ):
-        folder = f"{root}/{dataset}"
+        folder = landed_path(root, dataset)
         files = _data_files(spark, folder, suffix)
         counts = reader(folder).select(F.col("_metadata.file_path").alias("path")).groupBy("path").count()
         parts.append(
