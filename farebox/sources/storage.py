@@ -58,8 +58,9 @@ def write_zone_csv(zones: DataFrame, path: str, inputs: list[str] | tuple[str, .
     """Write a zone lookup as CSV with a header, keeping text exactly.
 
     Spaces around values are kept (Spark's CSV writer trims them by default),
-    nulls become empty fields and empty strings are written quoted, so reading
-    the file back by header gives the same rows.  The lookup is small and
+    nulls become empty fields, and fields with commas or quotes are quoted, so
+    reading the file back by header gives the same rows.  As in the published
+    lookup, an empty field stands for null, so empty text reads back as null.  The lookup is small and
     bounded, so it is written as one file, as it is published.
     """
     guard_target(path, inputs)
