@@ -4,7 +4,6 @@ from farebox.functions.columns import (
     duration_minutes,
     iso_weekday,
     pickup_hour,
-    row_struct,
     to_money,
     trip_date,
     zone_key,
@@ -14,7 +13,6 @@ __all__ = [
     "duration_minutes",
     "iso_weekday",
     "pickup_hour",
-    "row_struct",
     "to_money",
     "trip_date",
     "zone_key",

@@ -54,12 +54,3 @@ def zone_key(location_id: str | Column = "LocationID") -> Column:
 def to_money(amount: str | Column, precision: int = 15, scale: int = 2) -> Column:
     """Round a double half-up to a fixed-point money value; null if it does not fit."""
     return _col(amount).try_cast(f"decimal({precision},{scale})")
-
-
-def row_struct(columns: list[str]) -> Column:
-    """All given columns as one struct value, for distinct counts over whole rows.
-
-    The struct itself is never null, so rows whose fields are null still count,
-    and grouping treats null fields as equal to each other.
-    """
-    return F.struct(*[F.col(c) for c in columns])

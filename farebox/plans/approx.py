@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import duration_minutes, row_struct, trip_date
+from farebox.functions.columns import duration_minutes, trip_date
 from farebox.operators.lookup import Measure, attach_zone, clean_zone_lookup, bounded_broadcast, zone_rollup
 from farebox.schema import TRIP_COLUMNS
 from farebox.sources.tables import trips_at, zones_at
@@ -25,11 +25,16 @@ DEFAULT_SEED = 20240601
 
 
 def approx_distinct_trips_per_day(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact rows and estimated distinct rows (all columns, nulls equal) per pickup day."""
+    """Exact rows and estimated distinct rows (all columns, nulls equal) per pickup day.
+
+    The sketch takes a 64-bit hash of the whole row (nulls hash alike), which
+    is cheaper to feed than the row itself; at 64 bits, hash collisions are
+    far below the sketch's own error.
+    """
     columns = [c for c in TRIP_COLUMNS if c in trips.columns]
     return trips.groupBy(trip_date().alias("trip_date")).agg(
         F.count(F.lit(1)).alias("trip_rows"),
-        F.approx_count_distinct(row_struct(columns), rsd).alias("approx_distinct_trips"),
+        F.approx_count_distinct(F.xxhash64(*columns), rsd).alias("approx_distinct_trips"),
     )
 
 

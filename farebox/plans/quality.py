@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import row_struct, trip_date
+from farebox.functions.columns import trip_date
 from farebox.operators.lookup import bounded_broadcast, clean_zone_lookup
 from farebox.plans.sql import TRIP_COLUMN_LIST, ZONES_KEYED
 from farebox.schema import DROPOFF_TS, PICKUP_TS, TRIP_COLUMNS
@@ -81,18 +81,29 @@ def rule_conditions(month_start: str = MONTH_START, month_end: str = MONTH_END)
     }
 
 
+def row_copies(trips: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each distinct row (over ``columns``, nulls equal) once, with ``_copies``: how often it occurs.
+
+    Copies collapse in the map-side partial aggregation, so even a row
+    repeated very many times costs one entry per task before the shuffle.
+    """
+    columns = columns or [c for c in TRIP_COLUMNS if c in trips.columns]
+    return trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def trip_quality_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per rule with the number of trip rows breaking it; all eight rules always present.
 
-    One pass over the trips counts every rule; repeated_row is the row count
-    minus the distinct row count, computed in the same aggregation.
+    Rows are first collapsed to distinct rows with their copy counts; every
+    rule is then counted as a sum of copies over the distinct rows that break
+    it, and repeated_row is the copies beyond the first, all in one pass.
     """
-    columns = [c for c in TRIP_COLUMNS if c in trips.columns]
     conds = rule_conditions()
-    flagged = _with_zone_flags(trips, zones)
+    flagged = _with_zone_flags(row_copies(trips), zones)
+    copies = F.col("_copies")
     totals = flagged.agg(
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in conds.items()],
-        (F.count(F.lit(1)) - F.count_distinct(row_struct(columns))).alias("repeated_row"),
+        *[F.sum(F.when(F.coalesce(cond, F.lit(False)), copies).otherwise(0)).alias(name) for name, cond in conds.items()],
+        (F.sum(copies) - F.count(F.lit(1))).alias("repeated_row"),
     )
     stacked = totals.unpivot([], QUALITY_RULES, "rule", "violations")
     return stacked.select("rule", F.col("violations").cast("bigint").alias("violations"))

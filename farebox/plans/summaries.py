@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import duration_minutes, iso_weekday, pickup_hour, row_struct, trip_date, zone_key
+from farebox.functions.columns import duration_minutes, iso_weekday, pickup_hour, trip_date, zone_key
 from farebox.operators.lookup import Measure, attach_zone, bounded_broadcast, multi_zone_rollup, zone_rollup
 from farebox.operators.ranking import descending_with_tiebreak, rows_at_group_max, top_k_with_ties
+from farebox.plans.quality import row_copies
 from farebox.plans.reports import TRIP_TIEBREAK, avg_fare_by_zone, long_trips, revenue_by_borough
 from farebox.plans.sql import DURATION_MINUTES, ZONES_KEYED
-from farebox.schema import REVENUE_COMPONENTS, TRIP_COLUMNS
+from farebox.schema import REVENUE_COMPONENTS
 from farebox.sources.tables import payment_types_at, rate_codes_at, trips_at, zones_at
 
 
@@ -331,14 +332,17 @@ def revenue_by_pickup_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def month_totals(trips: DataFrame) -> DataFrame:
     """One row over the whole table: rows, distinct rows, revenue, mean fare, pickup range.
 
-    distinct_rows compares all nineteen trip columns with nulls equal.
+    distinct_rows compares all nineteen trip columns with nulls equal.  The
+    trips are collapsed once to distinct rows with copy counts; every other
+    figure is a copy-weighted aggregate over them, so one shuffle serves all.
     """
-    columns = [c for c in TRIP_COLUMNS if c in trips.columns]
-    return trips.agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.count_distinct(row_struct(columns)).alias("distinct_rows"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.avg("fare_amount").alias("avg_fare"),
+    copies = F.col("_copies")
+    fare_copies = F.sum(F.when(F.col("fare_amount").isNotNull(), copies))
+    return row_copies(trips).agg(
+        F.sum(copies).cast("bigint").alias("trip_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("total_amount") * copies).alias("total_revenue"),
+        (F.sum(F.col("fare_amount") * copies) / fare_copies).alias("avg_fare"),
         F.min("tpep_pickup_datetime").alias("first_pickup"),
         F.max("tpep_pickup_datetime").alias("last_pickup"),
     )
