@@ -95,8 +95,10 @@ def stratified_sample_by_borough(trips: DataFrame, zones: DataFrame, per_borough
         "_zone_id", F.col("Borough").alias("pickup_borough"), "_rate"
     )
     zone_rates = bounded_broadcast(zone_rates)
-    tagged = trips.join(zone_rates, trips["PULocationID"] == zone_rates["_zone_id"], "inner")
-    kept = tagged.where(F.rand(seed) < F.col("_rate"))
+    # Draw before the join, on the scan's own partitioning, so a retried task draws the same numbers.
+    drawn = trips.withColumn("_draw", F.rand(seed))
+    tagged = drawn.join(zone_rates, drawn["PULocationID"] == zone_rates["_zone_id"], "inner")
+    kept = tagged.where(F.col("_draw") < F.col("_rate"))
     return kept.select(*trips.columns, "pickup_borough")
 
 

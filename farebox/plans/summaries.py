@@ -348,6 +348,27 @@ def month_totals(trips: DataFrame) -> DataFrame:
     )
 
 
+def speed_by_hour_and_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Congestion profile: miles per hour of plausible trips by pickup hour and pickup borough.
+
+    Plausible trips have a positive distance under 100 miles and last 1 to 180
+    minutes.  avg_speed_mph is total miles over total hours, so long trips
+    weigh by their time on the road.
+    """
+    plausible = trips.where(
+        (F.col("trip_distance") > 0) & (F.col("trip_distance") < 100) & duration_minutes().between(1, 180)
+    ).select("PULocationID", pickup_hour().alias("pickup_hour"), "trip_distance", (duration_minutes() / 60.0).alias("_hours"))
+    rolled = zone_rollup(
+        plausible,
+        zones,
+        "PULocationID",
+        {"Borough": "Borough"},
+        {"trip_count": Measure("count"), "avg_speed_mph": Measure("ratio", "trip_distance", "_hours")},
+        trip_groups=["pickup_hour"],
+    )
+    return rolled
+
+
 def trips_enriched_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips_enriched(trips_at(spark, data_dir), zones_at(spark, data_dir))
 
@@ -456,6 +477,10 @@ def revenue_by_pickup_borough_at(spark: SparkSession, data_dir: str) -> DataFram
     return revenue_by_pickup_borough(trips_at(spark, data_dir), zones_at(spark, data_dir))
 
 
+def speed_by_hour_and_borough_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return speed_by_hour_and_borough(trips_at(spark, data_dir), zones_at(spark, data_dir))
+
+
 def month_totals_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_totals(trips_at(spark, data_dir))
 
@@ -680,3 +705,12 @@ SELECT COUNT(*) AS trip_count,
        MIN(tpep_pickup_datetime) AS first_pickup, MAX(tpep_pickup_datetime) AS last_pickup
 FROM trip_records
 """
+
+SPEED_BY_HOUR_AND_BOROUGH_SQL = f"""
+WITH {ZONES_KEYED}
+SELECT CAST(hour(t.tpep_pickup_datetime) AS INTEGER) AS pickup_hour, z.Borough, COUNT(*) AS trip_count,
+       SUM(t.trip_distance) / SUM({DURATION_MINUTES} / 60.0) AS avg_speed_mph
+FROM trip_records t JOIN zones z ON t.PULocationID = z.zone_id
+WHERE t.trip_distance > 0 AND t.trip_distance < 100 AND {DURATION_MINUTES} BETWEEN 1 AND 180
+GROUP BY 1, 2
+"""
