@@ -8,22 +8,35 @@ small result back, or compute a cut value as a scalar subquery.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.lookup import BROADCAST_ROW_LIMIT, bounded_broadcast
+from farebox.session import work_root
+
 
-def rows_at_group_max(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+def rows_at_group_max(df: DataFrame, group_cols: list[str], value_col: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Every row whose value equals the largest value of its group, ties included.
 
     Plain equality drops rows with a null group key or a null value, and
-    groups whose values are all null return nothing.  The per-group maxima are
-    one row per group; adaptive execution broadcasts them when they are small
-    and otherwise shuffles both sides on the group key plus the value, which
-    spreads even a hot group over many tasks.
+    groups whose values are all null return nothing.
+
+    The per-group maxima (one row per group, from a partial aggregation of
+    two columns) are computed once and checkpointed to the shared work
+    folder.  When their count is within the broadcast bound the rows are
+    filtered map-side against the broadcast maxima; otherwise both sides are
+    shuffled on the group key plus the value, which spreads even a hot group
+    over many tasks.  Either way the wide rows are never shuffled just to
+    learn that the maxima were small.
     """
-    maxima = df.groupBy(*group_cols).agg(F.max(value_col).alias("_group_max"))
-    cond = [df[g] == maxima[g] for g in group_cols] + [df[value_col] == maxima["_group_max"]]
-    return df.join(maxima, cond, "left_semi")
+    work_root(df.sparkSession)
+    keys = [F.col(g).alias(f"_key{i}") for i, g in enumerate(group_cols)]
+    maxima = df.groupBy(*keys).agg(F.max(value_col).alias("_group_max")).checkpoint()
+    side = bounded_broadcast(maxima, max_broadcast_rows)
+    conds = [F.col(g) == F.col(f"_key{i}") for i, g in enumerate(group_cols)] + [F.col(value_col) == F.col("_group_max")]
+    return df.join(side, reduce(lambda a, b: a & b, conds), "left_semi")
 
 
 def kth_largest(df: DataFrame, value_col: str, k: int) -> Column:

@@ -19,8 +19,9 @@ from farebox.sources.tables import trips_at, zones_at
 
 # Relative standard deviation of the distinct-count sketch (5% tolerance is 5 sigma).
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile sketch: rank error at most 1 / accuracy of the group size.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of the quantile sketch: rank error at most 1 / accuracy of the group size
+# (0.1%, a tenth of the 1% the estimates are allowed).
+QUANTILE_ACCURACY = 1_000
 DEFAULT_SEED = 20240601
 
 

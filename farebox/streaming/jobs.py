@@ -84,13 +84,15 @@ def long_trips_stream(trips: DataFrame, passengers_over: int = 2, distance_over:
 def dedupe_stream(trips: DataFrame) -> DataFrame:
     """Each distinct trip row once, however far apart its copies arrive.
 
-    The state keeps a SHA-256 fingerprint of every row seen rather than the
-    row itself, which makes the state several times smaller than the rows.
-    The fingerprint hashes the row's JSON form, in which distinct rows differ.
+    The state keeps a 128-bit fingerprint of every row seen (two 64-bit
+    xxHash values started from different seeds; nulls hash alike) rather than
+    the row, an order of magnitude less state than the rows themselves.  For
+    a trillion distinct rows the chance that any two share a fingerprint is
+    about 1e-15.
     """
     columns = [c for c in TRIP_COLUMNS if c in trips.columns]
-    fingerprint = F.sha2(F.to_json(F.struct(*columns)), 256)
-    return trips.withColumn("_row_sha", fingerprint).dropDuplicates(["_row_sha"]).drop("_row_sha")
+    fingerprint = [F.xxhash64(F.lit(1), *columns).alias("_fp1"), F.xxhash64(F.lit(2), *columns).alias("_fp2")]
+    return trips.select("*", *fingerprint).dropDuplicates(["_fp1", "_fp2"]).drop("_fp1", "_fp2")
 
 
 def _to_instant(ntz: str) -> F.Column:
