@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.plans import io, quality, reports, summaries
+from farebox.plans import io, primitives, quality, reports, summaries
 from farebox.streaming import jobs as streaming
 from tests.duck import assert_same_rows
 
@@ -59,6 +59,20 @@ CASES = [
     (streaming.streaming_daily_borough_upsert_at, streaming.STREAMING_DAILY_BOROUGH_UPSERT_SQL),
     (streaming.streaming_long_trips_append_at, streaming.STREAMING_LONG_TRIPS_APPEND_SQL),
     (streaming.streaming_dedupe_trips_at, streaming.STREAMING_DEDUPE_TRIPS_SQL),
+    (primitives.filter_conjunction_at, primitives.FILTER_CONJUNCTION_SQL),
+    (primitives.project_alias_at, primitives.PROJECT_ALIAS_SQL),
+    (primitives.join_pickup_zone_at, primitives.JOIN_PICKUP_ZONE_SQL),
+    (primitives.join_dropoff_zone_at, primitives.JOIN_DROPOFF_ZONE_SQL),
+    (primitives.agg_avg_at, primitives.AGG_AVG_SQL),
+    (primitives.agg_sum_count_at, primitives.AGG_SUM_COUNT_SQL),
+    (primitives.agg_max_at, primitives.AGG_MAX_SQL),
+    (primitives.sort_desc_top_k_at, primitives.SORT_DESC_TOP_K_SQL),
+    (primitives.sort_asc_top_k_at, primitives.SORT_ASC_TOP_K_SQL),
+    (primitives.duration_minutes_at, primitives.DURATION_MINUTES_SQL),
+    (primitives.trip_date_at, primitives.TRIP_DATE_SQL),
+    (primitives.cast_decimal_at, primitives.CAST_DECIMAL_SQL),
+    (primitives.ingest_dataset_at, primitives.INGEST_DATASET_SQL),
+    (primitives.file_inventory_at, primitives.FILE_INVENTORY_SQL),
 ]
 
 
