@@ -24,7 +24,7 @@ from farebox.plans.sql import DURATION_MINUTES, ZONES_KEYED
 from farebox.schema import DROPOFF_TS, PICKUP_TS
 from farebox.sources.tables import trips_at, zones_at
 
-# Tie-breakers for sorts whose contract leaves the order of equal keys open.
+# Tie-breakers for sorts whose definition leaves the order of equal keys open.
 TRIP_TIEBREAK = [PICKUP_TS, DROPOFF_TS, "PULocationID", "DOLocationID", "total_amount"]
 
 

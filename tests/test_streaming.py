@@ -98,7 +98,7 @@ def test_watermark_drops_records_later_than_allowed(spark, scratch):
     frame = streaming.hourly_pickups_watermarked_stream(trip_stream(spark, source, 1), lateness="3 hours")
     streaming.start_append_job(frame, sink, checkpoint, "w1").awaitTermination()
     got = {(str(r.window_start), r.trip_count) for r in spark.read.parquet(sink).collect()}
-    # Late rows are judged against the watermark of the batch before: by the fourth file it is
+    # Late rows are checked against the watermark of the batch before: by the fourth file it is
     # 12:10, so the 10:30 record is dropped and the 10:00 window keeps its two on-time trips.
     # 14:00 and 15:00 close once 20:00 moves the watermark to 17:00; 20:00 is still open.
     assert got == {("2024-06-01 10:00:00", 2), ("2024-06-01 14:00:00", 1), ("2024-06-01 15:00:00", 2)}
