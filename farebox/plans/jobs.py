@@ -11,8 +11,12 @@ output root (replacing any earlier output) and shows a preview:
                       earned each day's top tip are shown, not written
 
 A job stopped part-way is rerun from the start; outputs are replaced, never
-appended.  Previews are computed from what was written, or from a small
-cached aggregate, so no job scans the trip file twice for its preview.
+appended.  Previews avoid a second full-width scan of the trips: the
+long-trip preview reads the written, duration-sorted output behind a pushed
+down cut at the 20th-largest duration, so Parquet statistics skip nearly
+every row group; the borough preview comes from a small cached aggregate;
+the daily-tip preview finds its rows with a narrow scan first and then reads
+full rows only where their pickup times match.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import trip_date
 from farebox.plans.reports import TRIP_TIEBREAK, avg_fare_by_zone, long_trips, max_tip_per_day, revenue_by_borough_unrounded
-from farebox.operators.ranking import descending_with_tiebreak
+from farebox.operators.ranking import descending_with_tiebreak, kth_largest
 from farebox.functions.columns import to_money
 from farebox.session import new_work_dir
 from farebox.sources.storage import land_taxi_inputs, landed_path, write_parquet
@@ -35,12 +39,18 @@ def _out(output_root: str, name: str) -> str:
     return f"{output_root.rstrip('/')}/{name}.parquet"
 
 
+def long_trips_preview_from(written: DataFrame, rows: int = 20) -> DataFrame:
+    """The first rows of a written long-trip report, reading only the row groups that can hold them."""
+    cut = kth_largest(written, "duration_minutes", rows)
+    head = written.where((F.col("duration_minutes") >= cut) | F.col("duration_minutes").isNull())
+    return head.orderBy(*descending_with_tiebreak("duration_minutes", TRIP_TIEBREAK)).limit(rows)
+
+
 def long_trips_job(spark: SparkSession, trips_path: str, output_root: str, show: bool = True) -> str:
     """Write the long-trip report and show its first 20 rows."""
     out = write_parquet(long_trips(read_trip_records(spark, trips_path)), _out(output_root, "q1_long_trips"), [trips_path])
     if show:
-        written = spark.read.parquet(out)
-        written.orderBy(*descending_with_tiebreak("duration_minutes", TRIP_TIEBREAK)).show(20)
+        long_trips_preview_from(spark.read.parquet(out)).show(20)
     return out
 
 
@@ -70,16 +80,32 @@ def revenue_job(spark: SparkSession, trips_path: str, zones_path: str, output_ro
         unrounded.unpersist()
 
 
+def max_tip_preview_from(trips: DataFrame, maxima: DataFrame, rows: int = 20) -> DataFrame:
+    """The first trips, by day, that earned their day's written top tip.
+
+    A narrow scan (day, tip and the sort columns) finds the first ``rows``
+    winners; their pickup times, at most ``rows`` values, then become an IN
+    filter that Parquet pushes down, so full rows are read only from the row
+    groups that can hold them.
+    """
+    keys = [F.col("_day") == F.col("trip_date"), F.col("tip_amount") == F.col("max_tip")]
+    narrow = trips.select(trip_date().alias("_day"), "tip_amount", *TRIP_TIEBREAK)
+    first = narrow.join(maxima, keys[0] & keys[1], "left_semi").orderBy("_day", *TRIP_TIEBREAK).limit(rows)
+    # Carried as text and cast back, so the values stay zone-less whatever the session zone.
+    pickup_type = trips.schema[TRIP_TIEBREAK[0]].dataType.simpleString()
+    pickup_times = [r[0] for r in first.select(F.col(TRIP_TIEBREAK[0]).cast("string")).collect()]
+    in_list = [F.lit(t).cast(pickup_type) for t in pickup_times if t is not None]
+    candidates = trips.where(F.col(TRIP_TIEBREAK[0]).isin(*in_list) if in_list else F.lit(False)).withColumn("_day", trip_date())
+    winners = candidates.join(maxima, keys[0] & keys[1], "left_semi").withColumnRenamed("_day", "trip_date")
+    return winners.orderBy("trip_date", *TRIP_TIEBREAK).limit(rows)
+
+
 def max_tip_job(spark: SparkSession, trips_path: str, output_root: str, show: bool = True) -> str:
-    """Write each day's largest tip; show the trips that earned it, joined to what was written."""
+    """Write each day's largest tip; show the trips that earned it, found through what was written."""
     trips = read_trip_records(spark, trips_path)
     out = write_parquet(max_tip_per_day(trips), _out(output_root, "q4_max_tip_per_day"), [trips_path])
     if show:
-        maxima = spark.read.parquet(out)
-        dated = trips.withColumn("trip_date", trip_date())
-        cond = (dated["trip_date"] == maxima["trip_date"]) & (dated["tip_amount"] == maxima["max_tip"])
-        winners = dated.join(maxima, cond, "left_semi")
-        winners.orderBy("trip_date", *TRIP_TIEBREAK).show(20)
+        max_tip_preview_from(trips, spark.read.parquet(out)).show(20)
     return out
 
 

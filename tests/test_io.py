@@ -159,3 +159,16 @@ def test_long_trips_output_is_written_in_order(spark, sf001, scratch):
     non_null = [d for d in durations if d is not None]
     assert non_null == sorted(non_null, reverse=True)
     assert durations[len(non_null):] == [None] * (len(durations) - len(non_null))
+
+
+def test_job_previews_equal_the_report_heads(spark, sf01, scratch):
+    trips_path = f"{sf01}/trip_records.parquet"
+    trips = trips_at(spark, sf01)
+    out = jobs.long_trips_job(spark, trips_path, scratch, show=False)
+    preview = jobs.long_trips_preview_from(spark.read.parquet(out)).collect()
+    head = reports.long_trips(trips).limit(20).collect()
+    assert [r.duration_minutes for r in preview] == [r.duration_minutes for r in head]
+    out = jobs.max_tip_job(spark, trips_path, scratch, show=False)
+    shown = jobs.max_tip_preview_from(trips, spark.read.parquet(out)).collect()
+    first = reports.max_tip_trips(trips).limit(20).collect()
+    assert [tuple(r) for r in shown] == [tuple(r) for r in first]
