@@ -6,6 +6,10 @@ always built from the newest version *before* n, so replaying batch n after a
 failure rebuilds the same version: the merge is idempotent and the table never
 holds a key twice.  Readers take the newest version; a version whose write did
 not commit has no visible files and is ignored.
+
+Older versions written by the same table object in the same run are removed
+once two newer ones exist, so storage stays at about two copies of the table
+however long a stream runs; versions left by earlier runs are never touched.
 """
 
 from __future__ import annotations
@@ -16,10 +20,18 @@ from pyspark.sql import functions as F
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], keep: int = 2):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
+        self.keep = keep
+        self._written: list[int] = []
+
+    def _remove(self, version: int) -> None:
+        """Delete one version folder this object wrote, through the Hadoop file system of the path."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/version={version}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def _versions(self) -> DataFrame | None:
         try:
@@ -50,6 +62,10 @@ class KeyedTable:
             merged.write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
         finally:
             updates.unpersist()
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        while len(self._written) > self.keep:
+            self._remove(self._written.pop(0))
 
     def read(self) -> DataFrame:
         """The current table."""

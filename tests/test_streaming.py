@@ -102,3 +102,17 @@ def test_watermark_drops_records_later_than_allowed(spark, scratch):
     # 12:10, so the 10:30 record is dropped and the 10:00 window keeps its two on-time trips.
     # 14:00 and 15:00 close once 20:00 moves the watermark to 17:00; 20:00 is still open.
     assert got == {("2024-06-01 10:00:00", 2), ("2024-06-01 14:00:00", 1), ("2024-06-01 15:00:00", 2)}
+
+
+def test_keyed_table_keeps_two_versions_it_wrote(spark, scratch):
+    import os
+
+    root = f"{scratch}/table"
+    # A version left by an earlier run stays untouched.
+    KeyedTable(spark, root, ["k"]).merge(spark.createDataFrame([("old", 0)], "k string, v int"), 0)
+    table = KeyedTable(spark, root, ["k"])
+    for batch in range(1, 6):
+        table.merge(spark.createDataFrame([(f"k{batch}", batch)], "k string, v int"), batch)
+    versions = sorted(p for p in os.listdir(root) if p.startswith("version="))
+    assert versions == ["version=0", "version=4", "version=5"]
+    assert len(table.read().collect()) == 6
