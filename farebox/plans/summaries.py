@@ -369,6 +369,30 @@ def speed_by_hour_and_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return rolled
 
 
+def zone_top_destinations(trips: DataFrame, top: int = 3) -> DataFrame:
+    """For each pickup zone id, its busiest drop-off zone ids, ties at the cut kept.
+
+    destination_rank is 1 plus the number of destinations of the same pickup
+    zone with strictly more trips.  The ranking window is partitioned by
+    pickup zone over per-pair counts, so each partition holds at most one row
+    per drop-off zone, however many trips a zone has.
+    """
+    pairs = trips.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("trip_count"))
+    ranked = pairs.withColumn(
+        "destination_rank", F.rank().over(Window.partitionBy("PULocationID").orderBy(F.desc("trip_count")))
+    )
+    return ranked.where(F.col("destination_rank") <= top)
+
+
+def payment_mix_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pickup borough, trips and share of trips for each payment type."""
+    counts = zone_rollup(
+        trips, zones, "PULocationID", {"Borough": "Borough"}, {"trip_count": Measure("count")}, trip_groups=["payment_type"]
+    )
+    share = F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("Borough"))
+    return counts.select("Borough", "payment_type", "trip_count", share.alias("share"))
+
+
 def trips_enriched_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips_enriched(trips_at(spark, data_dir), zones_at(spark, data_dir))
 
@@ -481,6 +505,14 @@ def speed_by_hour_and_borough_at(spark: SparkSession, data_dir: str) -> DataFram
     return speed_by_hour_and_borough(trips_at(spark, data_dir), zones_at(spark, data_dir))
 
 
+def zone_top_destinations_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_top_destinations(trips_at(spark, data_dir))
+
+
+def payment_mix_by_borough_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_mix_by_borough(trips_at(spark, data_dir), zones_at(spark, data_dir))
+
+
 def month_totals_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_totals(trips_at(spark, data_dir))
 
@@ -714,3 +746,19 @@ FROM trip_records t JOIN zones z ON t.PULocationID = z.zone_id
 WHERE t.trip_distance > 0 AND t.trip_distance < 100 AND {DURATION_MINUTES} BETWEEN 1 AND 180
 GROUP BY 1, 2
 """
+
+ZONE_TOP_DESTINATIONS_SQL = """
+SELECT * FROM (
+  SELECT PULocationID, DOLocationID, COUNT(*) AS trip_count,
+         CAST(RANK() OVER (PARTITION BY PULocationID ORDER BY COUNT(*) DESC) AS INTEGER) AS destination_rank
+  FROM trip_records GROUP BY 1, 2
+) WHERE destination_rank <= 3
+"""
+
+PAYMENT_MIX_BY_BOROUGH_SQL = f"""
+WITH {ZONES_KEYED}
+SELECT z.Borough, t.payment_type, COUNT(*) AS trip_count,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY z.Borough) AS share
+FROM trip_records t JOIN zones z ON t.PULocationID = z.zone_id
+GROUP BY 1, 2
+"""
