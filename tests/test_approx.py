@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
 
 from farebox.functions.columns import duration_minutes, trip_date
 from farebox.operators.lookup import attach_zone
