@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import zone_key
 
-# Largest lookup, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest side, in rows, that is shipped whole to every executor: about 40 MB
+# for zone rows with long names, far above any real lookup (265 zones).
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def clean_zone_lookup(zones: DataFrame) -> DataFrame:
