@@ -1,9 +1,10 @@
 """Streaming versions of the reports, with exactly-once sinks.
 
-Every job takes the trip stream's path, a sink folder and a checkpoint
-folder, starts a streaming query and returns it.  ``run_available`` runs a
-job over everything that has landed (``Trigger.AvailableNow``) and returns
-the sink's final content.  Jobs that keep running totals use update mode and
+``start_upsert_job`` and ``start_append_job`` take a streaming frame, a sink
+folder and a checkpoint folder, start the query and return it; they run until
+stopped, or over what has landed and then stop (``Trigger.AvailableNow``).
+The ``<name>_at`` functions run one job that way over a data folder's trip
+table in a fresh work folder and return the sink's final content.  Jobs that keep running totals use update mode and
 merge each batch's changed keys into a ``KeyedTable``; append jobs use the
 Parquet file sink, whose commit log makes every row appear once.
 """
@@ -26,7 +27,6 @@ from farebox.streaming.keyed_table import KeyedTable
 from farebox.streaming.source import trip_stream
 
 
-
 def _epoch_ntz() -> F.Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
