@@ -91,14 +91,14 @@ def row_copies(trips: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def trip_quality_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def trip_quality_report(trips: DataFrame, zones: DataFrame, month: tuple[str, str] = (MONTH_START, MONTH_END)) -> DataFrame:
     """One row per rule with the number of trip rows breaking it; all eight rules always present.
 
     Rows are first collapsed to distinct rows with their copy counts; every
     rule is then counted as a sum of copies over the distinct rows that break
     it, and repeated_row is the copies beyond the first, all in one pass.
     """
-    conds = rule_conditions()
+    conds = rule_conditions(*month)
     flagged = _with_zone_flags(row_copies(trips), zones)
     copies = F.col("_copies")
     totals = flagged.agg(
@@ -109,15 +109,21 @@ def trip_quality_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return stacked.select("rule", F.col("violations").cast("bigint").alias("violations"))
 
 
-def with_reasons(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def with_reasons(trips: DataFrame, zones: DataFrame, month: tuple[str, str] = (MONTH_START, MONTH_END)) -> DataFrame:
     """Every trip with ``reasons``: the quarantine rules it breaks, in rule order."""
-    conds = rule_conditions()
+    conds = rule_conditions(*month)
     flagged = _with_zone_flags(trips, zones)
     reasons = F.array_compact(F.array(*[F.when(conds[name], F.lit(name)) for name in QUARANTINE_RULES]))
     return flagged.select(*trips.columns, reasons.alias("reasons"))
 
 
-def quarantine_bad_trips(trips: DataFrame, zones: DataFrame, out_root: str, inputs: list[str] | tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def quarantine_bad_trips(
+    trips: DataFrame,
+    zones: DataFrame,
+    out_root: str,
+    inputs: list[str] | tuple[str, ...] = (),
+    month: tuple[str, str] = (MONTH_START, MONTH_END),
+) -> tuple[DataFrame, DataFrame]:
     """Split trips into clean and quarantined tables in one pass and write both.
 
     The trips are tagged once and written as a single table partitioned by
@@ -126,7 +132,7 @@ def quarantine_bad_trips(trips: DataFrame, zones: DataFrame, out_root: str, inpu
     Together they hold exactly the input rows.  Returns (clean, quarantined)
     as read back from storage.
     """
-    tagged = with_reasons(trips, zones).withColumn("quarantined", F.size("reasons") > 0)
+    tagged = with_reasons(trips, zones, month).withColumn("quarantined", F.size("reasons") > 0)
     root = write_parquet(tagged, out_root, inputs, partition_by=["quarantined"])
     reader = trips.sparkSession.read.schema(tagged.drop("quarantined").schema)
     clean = reader.parquet(f"{root}/quarantined=false").select(*trips.columns)
