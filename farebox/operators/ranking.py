@@ -54,11 +54,22 @@ def top_k_with_ties(df: DataFrame, value_col: str, k: int) -> DataFrame:
     return df.where(F.col(value_col) >= kth_largest(df, value_col, k))
 
 
-def descending_with_tiebreak(primary: str, tiebreak: list[str]) -> list[Column]:
-    """Sort order: primary descending, nulls last, then tie-breakers ascending.
+# Seed of the last sort key that spreads identical rows over range partitions.
+SPREAD_SEED = 17
+
+
+def sort_keys(primary: Column, tiebreak: list[str]) -> list[Column]:
+    """Sort order for a global sort whose order among equal keys is free.
 
-    The tie-breakers make the order deterministic and give the range
-    partitioner of a global sort distinct keys to split on, so a value shared
-    by many rows does not land in one task.
+    After the primary key come tie-breaker columns, then a seeded random
+    number: the range partitioner of a global sort needs distinct keys to
+    split on, and a group of identical copies (which no column separates)
+    would otherwise land whole in one task.  The random number is drawn per
+    input partition with a fixed seed, so a retried task draws the same.
     """
-    return [F.col(primary).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
+    return [primary] + [F.col(c).asc_nulls_last() for c in tiebreak] + [F.rand(SPREAD_SEED)]
+
+
+def descending_with_tiebreak(primary: str, tiebreak: list[str]) -> list[Column]:
+    """Sort order: primary descending, nulls last, then tie-breakers (see ``sort_keys``)."""
+    return sort_keys(F.col(primary).desc_nulls_last(), tiebreak)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import duration_minutes, to_money, trip_date
 from farebox.operators.lookup import Measure, zone_rollup
-from farebox.operators.ranking import descending_with_tiebreak, rows_at_group_max
+from farebox.operators.ranking import descending_with_tiebreak, rows_at_group_max, sort_keys
 from farebox.plans.sql import DURATION_MINUTES, ZONES_KEYED
 from farebox.schema import DROPOFF_TS, PICKUP_TS
 from farebox.sources.tables import trips_at, zones_at
@@ -102,7 +102,7 @@ def max_tip_trips(trips: DataFrame) -> DataFrame:
     """
     dated = trips.withColumn("trip_date", trip_date())
     winners = rows_at_group_max(dated, ["trip_date"], "tip_amount")
-    return winners.orderBy(F.col("trip_date").asc(), *[F.col(c).asc_nulls_last() for c in TRIP_TIEBREAK])
+    return winners.orderBy(*sort_keys(F.col("trip_date").asc(), TRIP_TIEBREAK))
 
 
 def long_trips_at(spark: SparkSession, data_dir: str) -> DataFrame:

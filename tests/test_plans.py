@@ -61,3 +61,18 @@ def test_no_plan_calls_python(spark, sf001):
 def test_preview_is_a_bounded_top_k(spark, sf001):
     text = _plan(reports.long_trips_preview(trips_at(spark, sf001)))
     assert "TakeOrderedAndProject" in text
+
+
+def test_global_sort_spreads_identical_copies(spark):
+    from pyspark.sql import functions as F
+
+    from farebox.operators.ranking import descending_with_tiebreak
+
+    # One value repeated in a third of the rows, with no column to tell the copies apart.
+    df = spark.range(0, 60000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id") % 500).alias("v"), F.lit(1).alias("w")
+    )
+    ordered = df.repartition(6).orderBy(*descending_with_tiebreak("v", ["w"]))
+    sizes = ordered.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 60000
+    assert max(sizes) < 0.25 * 60000
