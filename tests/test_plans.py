@@ -73,6 +73,12 @@ def test_global_sort_spreads_identical_copies(spark):
         F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id") % 500).alias("v"), F.lit(1).alias("w")
     )
     ordered = df.repartition(6).orderBy(*descending_with_tiebreak("v", ["w"]))
-    sizes = ordered.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    # Small test data would otherwise be coalesced into one partition, hiding the split.
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = ordered.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert sum(sizes) == 60000
     assert max(sizes) < 0.25 * 60000
