@@ -21,13 +21,20 @@ full rows only where their pickup times match.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import trip_date
-from farebox.plans.reports import TRIP_TIEBREAK, avg_fare_by_zone, long_trips, max_tip_per_day, revenue_by_borough_unrounded
+from farebox.functions.columns import to_money, trip_date
 from farebox.operators.ranking import descending_with_tiebreak, kth_largest
-from farebox.functions.columns import to_money
+from farebox.plans.reports import (
+    TRIP_TIEBREAK,
+    avg_fare_by_zone,
+    long_trips_unsorted,
+    max_tip_per_day,
+    order_long_trips,
+    revenue_by_borough_unrounded,
+)
 from farebox.session import new_work_dir
 from farebox.sources.storage import land_taxi_inputs, landed_path, write_parquet
 from farebox.sources.tables import read_trip_records, read_zone_lookup, trips_at, zones_at
@@ -47,8 +54,17 @@ def long_trips_preview_from(written: DataFrame, rows: int = 20) -> DataFrame:
 
 
 def long_trips_job(spark: SparkSession, trips_path: str, output_root: str, show: bool = True) -> str:
-    """Write the long-trip report and show its first 20 rows."""
-    out = write_parquet(long_trips(read_trip_records(spark, trips_path)), _out(output_root, "q1_long_trips"), [trips_path])
+    """Write the long-trip report and show its first 20 rows.
+
+    The selected trips are persisted (memory, spilling to disk) while the
+    global sort samples them and then shuffles them, so the trip file is
+    scanned once; a lost block is recomputed from the scan.
+    """
+    selected = long_trips_unsorted(read_trip_records(spark, trips_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = write_parquet(order_long_trips(selected), _out(output_root, "q1_long_trips"), [trips_path])
+    finally:
+        selected.unpersist()
     if show:
         long_trips_preview_from(spark.read.parquet(out)).show(20)
     return out

@@ -28,16 +28,25 @@ from farebox.sources.tables import trips_at, zones_at
 TRIP_TIEBREAK = [PICKUP_TS, DROPOFF_TS, "PULocationID", "DOLocationID", "total_amount"]
 
 
-def long_trips(trips: DataFrame, passengers_over: int = 2, distance_over: float = 5) -> DataFrame:
-    """Trips with passenger_count > passengers_over and trip_distance > distance_over.
+def long_trips_unsorted(trips: DataFrame, passengers_over: int = 2, distance_over: float = 5) -> DataFrame:
+    """Trips with passenger_count > passengers_over and trip_distance > distance_over, with duration.
 
     Both bounds are strict and a null in either column drops the row.  Every
     input column is kept, plus duration_minutes; zero, negative and null
-    durations stay.  Sorted by duration descending, nulls last.
+    durations stay.
     """
     selected = trips.where((F.col("passenger_count") > passengers_over) & (F.col("trip_distance") > distance_over))
-    with_duration = selected.withColumn("duration_minutes", duration_minutes())
-    return with_duration.orderBy(*descending_with_tiebreak("duration_minutes", TRIP_TIEBREAK))
+    return selected.withColumn("duration_minutes", duration_minutes())
+
+
+def order_long_trips(rows: DataFrame) -> DataFrame:
+    """Long trips by duration descending, nulls last."""
+    return rows.orderBy(*descending_with_tiebreak("duration_minutes", TRIP_TIEBREAK))
+
+
+def long_trips(trips: DataFrame, passengers_over: int = 2, distance_over: float = 5) -> DataFrame:
+    """The long-trip report: long_trips_unsorted, longest first."""
+    return order_long_trips(long_trips_unsorted(trips, passengers_over, distance_over))
 
 
 def long_trips_preview(trips: DataFrame, rows: int = 20) -> DataFrame:
@@ -101,7 +110,9 @@ def max_tip_trips(trips: DataFrame) -> DataFrame:
     plus trip_date.
     """
     dated = trips.withColumn("trip_date", trip_date())
-    winners = rows_at_group_max(dated, ["trip_date"], "tip_amount")
+    # The winners are stored before sorting: a global sort first samples its
+    # input, which would otherwise scan every trip column a second time.
+    winners = rows_at_group_max(dated, ["trip_date"], "tip_amount").checkpoint()
     return winners.orderBy(*sort_keys(F.col("trip_date").asc(), TRIP_TIEBREAK))
 
 

@@ -20,6 +20,7 @@ from farebox.plans.quality import row_copies
 from farebox.plans.reports import TRIP_TIEBREAK, avg_fare_by_zone, long_trips, revenue_by_borough
 from farebox.plans.sql import DURATION_MINUTES, ZONES_KEYED
 from farebox.schema import REVENUE_COMPONENTS
+from farebox.session import work_root
 from farebox.sources.tables import payment_types_at, rate_codes_at, trips_at, zones_at
 
 
@@ -314,8 +315,13 @@ def weekday_hour_profile(trips: DataFrame) -> DataFrame:
 
 
 def top_trips_by_distance(trips: DataFrame, top: int = 100) -> DataFrame:
-    """Trips at least as long as the top-th longest (ties at the cut kept), longest first."""
-    cut = top_k_with_ties(trips, "trip_distance", top)
+    """Trips at least as long as the top-th longest (ties at the cut kept), longest first.
+
+    The rows past the cut are stored (checkpointed) before the sort, so the
+    sort's sampling pass reads them instead of scanning every trip again.
+    """
+    work_root(trips.sparkSession)
+    cut = top_k_with_ties(trips, "trip_distance", top).checkpoint()
     return cut.orderBy(*descending_with_tiebreak("trip_distance", TRIP_TIEBREAK))
 
 
