@@ -55,3 +55,4 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the work root for one run of one job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
