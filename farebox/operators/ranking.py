@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.lookup import BROADCAST_ROW_LIMIT
+from farebox.operators.lookup import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 
 def rows_at_group_max(df: DataFrame, group_cols: list[str], value_col: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -22,22 +22,18 @@ def rows_at_group_max(df: DataFrame, group_cols: list[str], value_col: str, max_
     Plain equality drops rows with a null group key or a null value, and
     groups whose values are all null return nothing.
 
-    The per-group maxima (one row per group, from a partial aggregation of
-    two columns) are cached and counted.  When the count is within the
-    broadcast bound, the rows are filtered map-side against the broadcast
-    maxima, which the count has already computed.  Otherwise the cache is
-    dropped and both sides are shuffled on the group key plus the value,
-    which spreads even a hot group over many tasks (adaptive execution also
-    splits a skewed partition).  Either way the wide rows are never shuffled
-    just to learn that the maxima were small.  A lost cache block is
-    recomputed from the aggregate.
+    The per-group maxima are one row per group, from a partial aggregation of
+    two columns.  Their row count is checked first (a narrow scan); within
+    the broadcast bound the rows are filtered map-side against the broadcast
+    maxima, otherwise both sides are shuffled on the group key plus the
+    value, which spreads even a hot group over many tasks (adaptive execution
+    also splits a skewed partition).  Either way the wide rows are never
+    shuffled just to learn that the maxima were small, and nothing is left
+    cached in the session.
     """
     keys = [F.col(g).alias(f"_key{i}") for i, g in enumerate(group_cols)]
-    maxima = df.groupBy(*keys).agg(F.max(value_col).alias("_group_max")).cache()
-    if maxima.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        side = F.broadcast(maxima)
-    else:
-        side = maxima.unpersist()
+    maxima = df.groupBy(*keys).agg(F.max(value_col).alias("_group_max"))
+    side = bounded_broadcast(maxima, max_broadcast_rows)
     conds = [F.col(g) == F.col(f"_key{i}") for i, g in enumerate(group_cols)] + [F.col(value_col) == F.col("_group_max")]
     return df.join(side, reduce(lambda a, b: a & b, conds), "left_semi")
 
