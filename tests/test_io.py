@@ -172,3 +172,17 @@ def test_job_previews_equal_the_report_heads(spark, sf01, scratch):
     shown = jobs.max_tip_preview_from(trips, spark.read.parquet(out)).collect()
     first = reports.max_tip_trips(trips).limit(20).collect()
     assert [tuple(r) for r in shown] == [tuple(r) for r in first]
+
+
+def test_zone_fare_preview_prints_names_in_full(spark, scratch, capsys):
+    long_name = "Old Granite Quarry Industrial Park and Waterfront Rail Yards (Piers 9, 10 and 11)"
+    zones = edge_zones(spark, [("1", "Kingsgate", long_name, "Outer Zone"), ("2", "Harbor", "Elm Row", "Core Zone")])
+    trips = edge_trips(spark).drop("trip_id")
+    trips_path, zones_path = f"{scratch}/trips.parquet", f"{scratch}/zones.csv"
+    write_parquet(trips, trips_path)
+    write_zone_csv(zones, zones_path)
+    jobs.avg_fare_job(spark, trips_path, zones_path, f"{scratch}/out")
+    assert long_name in capsys.readouterr().out
+    jobs.long_trips_job(spark, trips_path, f"{scratch}/out")
+    printed = capsys.readouterr().out
+    assert "duration_minutes" in printed and "tpep_pickup_datetime" in printed
