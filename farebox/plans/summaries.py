@@ -393,6 +393,19 @@ def payment_mix_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return counts.select("Borough", "payment_type", "trip_count", share.alias("share"))
 
 
+def congestion_surcharge_daily(trips: DataFrame) -> DataFrame:
+    """Per pickup day: trips, trips charged a congestion surcharge (> 0), and the surcharge total.
+
+    Refunds book the surcharge negated, so the total nets them off; a null
+    surcharge counts as not charged and is skipped in the total.
+    """
+    return trips.groupBy(trip_date().alias("trip_date")).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count_if(F.col("congestion_surcharge") > 0).alias("charged_trips"),
+        F.sum("congestion_surcharge").alias("total_surcharge"),
+    )
+
+
 def trips_enriched_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips_enriched(trips_at(spark, data_dir), zones_at(spark, data_dir))
 
@@ -513,6 +526,10 @@ def payment_mix_by_borough_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_mix_by_borough(trips_at(spark, data_dir), zones_at(spark, data_dir))
 
 
+def congestion_surcharge_daily_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return congestion_surcharge_daily(trips_at(spark, data_dir))
+
+
 def month_totals_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_totals(trips_at(spark, data_dir))
 
@@ -762,3 +779,10 @@ SELECT z.Borough, t.payment_type, COUNT(*) AS trip_count,
 FROM trip_records t JOIN zones z ON t.PULocationID = z.zone_id
 GROUP BY 1, 2
 """
+
+CONGESTION_SURCHARGE_DAILY_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, COUNT(*) AS trip_count,
+       COUNT(*) FILTER (WHERE congestion_surcharge > 0) AS charged_trips,
+       SUM(congestion_surcharge) AS total_surcharge
+FROM trip_records GROUP BY 1
+"""

@@ -46,6 +46,7 @@ CASES = [
     (summaries.speed_by_hour_and_borough_at, summaries.SPEED_BY_HOUR_AND_BOROUGH_SQL),
     (summaries.zone_top_destinations_at, summaries.ZONE_TOP_DESTINATIONS_SQL),
     (summaries.payment_mix_by_borough_at, summaries.PAYMENT_MIX_BY_BOROUGH_SQL),
+    (summaries.congestion_surcharge_daily_at, summaries.CONGESTION_SURCHARGE_DAILY_SQL),
     (quality.dedupe_trip_records_at, quality.DEDUPE_TRIP_RECORDS_SQL),
     (quality.trip_quality_report_at, quality.TRIP_QUALITY_REPORT_SQL),
     (quality.quarantine_bad_trips_at, quality.QUARANTINE_BAD_TRIPS_SQL),
