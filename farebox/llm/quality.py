@@ -182,8 +182,9 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     The measured documents are staged, so texts are measured once and never
     shuffled: only the small table of cut-offs is joined to them.
     """
-    ready = staged(measured(docs), "quality")
-    return judged(ready, cutoffs(ready)).where("kept").select(*docs.columns)
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text", "lang", "source")
+    ready = staged(measured(whole).drop("text"), "quality")
+    return judged(ready, cutoffs(ready)).where("kept").select("document.*")
 
 
 def document_quality_at(spark: SparkSession, data_dir: str) -> DataFrame:
