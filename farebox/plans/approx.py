@@ -28,14 +28,14 @@ DEFAULT_SEED = 20240601
 def approx_distinct_trips_per_day(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Exact rows and estimated distinct rows (all columns, nulls equal) per pickup day.
 
-    The sketch takes a 64-bit hash of the whole row (nulls hash alike), which
+    The sketch takes a 64-bit hash of the whole row and its nulls, which
     is cheaper to feed than the row itself; at 64 bits, hash collisions are
     far below the sketch's own error.
     """
     columns = [c for c in TRIP_COLUMNS if c in trips.columns]
     return trips.groupBy(trip_date().alias("trip_date")).agg(
         F.count(F.lit(1)).alias("trip_rows"),
-        F.approx_count_distinct(F.xxhash64(*columns), rsd).alias("approx_distinct_trips"),
+        F.approx_count_distinct(F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]), rsd).alias("approx_distinct_trips"),
     )
 
 

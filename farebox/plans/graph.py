@@ -70,6 +70,8 @@ def zone_flow_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float
         change = rank.join(previous.withColumnRenamed("rank", "_old"), "id").agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {done} steps; allow more or a larger tolerance")
     total = F.sum("rank").over(Window.partitionBy())
     return rank.select(F.col("id").cast("int").alias("zone_id"), (F.col("rank") / total).alias("rank"))
 

@@ -32,12 +32,13 @@ from farebox.plans.reports import (
     avg_fare_by_zone,
     long_trips_unsorted,
     max_tip_per_day,
+    max_tip_trips,
     order_long_trips,
     revenue_by_borough_unrounded,
 )
 from farebox.session import new_work_dir
-from farebox.sources.storage import land_taxi_inputs, landed_path, write_parquet
-from farebox.sources.tables import read_trip_records, read_zone_lookup, trips_at, zones_at
+from farebox.sources.storage import write_parquet, write_zone_csv
+from farebox.sources.tables import read_trip_records, read_zone_lookup, table_path, trips_at, zones_at
 
 OUTPUT_NAMES = ["q1_long_trips", "q2_avg_fare_by_zone", "q3_revenue_by_borough", "q4_max_tip_per_day"]
 
@@ -144,9 +145,42 @@ def run_report_suite(spark: SparkSession, trips_path: str, zones_path: str, outp
 
 
 def report_suite_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the tables as the published inputs (trip Parquet, zone CSV), then run the suite on them."""
+    """Run the suite on the trip table where it lies and the zone lookup as its published CSV."""
     root = new_work_dir(spark, "suite")
-    data_root = f"{root}/data"
-    land_taxi_inputs(spark, trips_at(spark, data_dir), zones_at(spark, data_dir), data_root, [data_dir])
-    trips_path, zones_path = landed_path(data_root, "trip_records"), landed_path(data_root, "taxi_zones")
-    return run_report_suite(spark, trips_path, zones_path, f"{root}/output", show=False)
+    return run_report_suite(spark, table_path(data_dir, "trip_records"), _zone_csv(spark, data_dir, root), f"{root}/output")
+
+
+def _zone_csv(spark: SparkSession, data_dir: str, root: str) -> str:
+    return write_zone_csv(zones_at(spark, data_dir), f"{root}/taxi_zones.csv", [data_dir])
+
+
+def long_trips_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the long-trip job on a data folder; return what it wrote, longest first."""
+    out = long_trips_job(spark, table_path(data_dir, "trip_records"), new_work_dir(spark, "long-trips"))
+    return order_long_trips(spark.read.parquet(out))
+
+
+def avg_fare_by_zone_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the zone fare job on a data folder; return what it wrote, highest first."""
+    root = new_work_dir(spark, "zone-fares")
+    out = avg_fare_job(spark, table_path(data_dir, "trip_records"), _zone_csv(spark, data_dir, root), root)
+    return spark.read.parquet(out).orderBy(F.col("average_fare").desc_nulls_last(), "Zone", "Borough")
+
+
+def revenue_by_borough_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the borough revenue job on a data folder; return what it wrote, highest first."""
+    root = new_work_dir(spark, "borough-revenue")
+    out = revenue_job(spark, table_path(data_dir, "trip_records"), _zone_csv(spark, data_dir, root), root)
+    return spark.read.parquet(out).orderBy(F.col("total_revenue").desc_nulls_last(), "Borough")
+
+
+def max_tip_per_day_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily top-tip job on a data folder; return what it wrote."""
+    return spark.read.parquet(max_tip_job(spark, table_path(data_dir, "trip_records"), new_work_dir(spark, "top-tips")))
+
+
+def max_tip_trips_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first trips that earned their day's top tip; return all of them, by day."""
+    trips = trips_at(spark, data_dir)
+    max_tip_preview_from(trips, max_tip_per_day(trips)).show(20)
+    return max_tip_trips(trips)

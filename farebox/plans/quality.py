@@ -102,8 +102,8 @@ def trip_quality_report(trips: DataFrame, zones: DataFrame, month: tuple[str, st
     flagged = _with_zone_flags(row_copies(trips), zones)
     copies = F.col("_copies")
     totals = flagged.agg(
-        *[F.sum(F.when(F.coalesce(cond, F.lit(False)), copies).otherwise(0)).alias(name) for name, cond in conds.items()],
-        (F.sum(copies) - F.count(F.lit(1))).alias("repeated_row"),
+        *[F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), copies).otherwise(0)), F.lit(0)).alias(name) for name, cond in conds.items()],
+        F.coalesce(F.sum(copies) - F.count(F.lit(1)), F.lit(0)).alias("repeated_row"),
     )
     stacked = totals.unpivot([], QUALITY_RULES, "rule", "violations")
     return stacked.select("rule", F.col("violations").cast("bigint").alias("violations"))
@@ -134,9 +134,9 @@ def quarantine_bad_trips(
     """
     tagged = with_reasons(trips, zones, month).withColumn("quarantined", F.size("reasons") > 0)
     root = write_parquet(tagged, out_root, inputs, partition_by=["quarantined"])
-    reader = trips.sparkSession.read.schema(tagged.drop("quarantined").schema)
-    clean = reader.parquet(f"{root}/quarantined=false").select(*trips.columns)
-    quarantined = reader.parquet(f"{root}/quarantined=true").select(*trips.columns, "reasons")
+    written = trips.sparkSession.read.schema(tagged.schema).parquet(root)
+    clean = written.where(~F.col("quarantined")).select(*trips.columns)
+    quarantined = written.where("quarantined").select(*trips.columns, "reasons")
     return clean, quarantined
 
 

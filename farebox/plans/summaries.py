@@ -339,7 +339,7 @@ def month_totals(trips: DataFrame) -> DataFrame:
     copies = F.col("_copies")
     fare_copies = F.sum(F.when(F.col("fare_amount").isNotNull(), copies))
     return row_copies(trips).agg(
-        F.sum(copies).cast("bigint").alias("trip_count"),
+        F.coalesce(F.sum(copies), F.lit(0)).cast("bigint").alias("trip_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.col("total_amount") * copies).alias("total_revenue"),
         (F.sum(F.col("fare_amount") * copies) / fare_copies).alias("avg_fare"),

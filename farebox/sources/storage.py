@@ -8,6 +8,7 @@ job's input paths is refused up front.
 
 from __future__ import annotations
 
+import posixpath
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,12 @@ class UnsafeTargetError(ValueError):
 
 
 def _normalise(path: str) -> tuple[str, str]:
-    parsed = urlparse(path)
-    scheme = parsed.scheme if len(parsed.scheme) > 1 else "file"
-    body = (parsed.netloc + parsed.path) if scheme != "file" else parsed.path or path
-    parts = [p for p in body.split("/") if p not in ("", ".")]
-    return scheme, "/" + "/".join(parts)
+    """Store and absolute path, with the default store filled in and ``.`` and ``..`` resolved."""
+    spark = SparkSession.active()
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parsed = urlparse(store.makeQualified(hadoop_path).toString())
+    return f"{parsed.scheme}://{parsed.netloc}", posixpath.normpath("/" + parsed.path.lstrip("/"))
 
 
 def _overlaps(a: str, b: str) -> bool:
@@ -120,7 +122,7 @@ def _data_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
         .option("pathGlobFilter", f"*{suffix}")
         .option("recursiveFileLookup", True)
         .load(folder)
-        .select(F.col("path"), F.col("length").alias("file_size"))
+        .select(F.col("_metadata.file_path").alias("path"), F.col("length").alias("file_size"))
     )
 
 

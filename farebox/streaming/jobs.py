@@ -11,6 +11,7 @@ Parquet file sink, whose commit log makes every row appear once.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,13 +86,15 @@ def dedupe_stream(trips: DataFrame) -> DataFrame:
     """Each distinct trip row once, however far apart its copies arrive.
 
     The state keeps a 128-bit fingerprint of every row seen (two 64-bit
-    xxHash values started from different seeds; nulls hash alike) rather than
+    xxHash values started from different seeds, over every value and whether it
+    is null) rather than
     the row, an order of magnitude less state than the rows themselves.  For
     a trillion distinct rows the chance that any two share a fingerprint is
     about 1e-15.
     """
     columns = [c for c in TRIP_COLUMNS if c in trips.columns]
-    fingerprint = [F.xxhash64(F.lit(1), *columns).alias("_fp1"), F.xxhash64(F.lit(2), *columns).alias("_fp2")]
+    content = [*columns, *[F.col(c).isNull() for c in columns]]
+    fingerprint = [F.xxhash64(F.lit(1), *content).alias("_fp1"), F.xxhash64(F.lit(2), *content).alias("_fp2")]
     return trips.select("*", *fingerprint).dropDuplicates(["_fp1", "_fp2"]).drop("_fp1", "_fp2")
 
 
@@ -105,11 +108,19 @@ def _to_wall_clock(instant: F.Column) -> F.Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
 
 
-def hourly_pickups_watermarked_stream(trips: DataFrame, lateness: str = "3 hours") -> DataFrame:
+def outside_period(first_day: str, last_day: str) -> F.Column:
+    """Whether a pickup lies outside the days a feed covers, or has no time at all: a clock error."""
+    day = F.to_date(PICKUP_TS)
+    return ~F.coalesce(day.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")), F.lit(False))
+
+
+def hourly_pickups_watermarked_stream(trips: DataFrame, lateness: str = "72 hours") -> DataFrame:
     """Hourly pickups per zone, each window emitted once when the watermark passes its end.
 
     Records arriving more than ``lateness`` behind the newest pickup seen are
-    dropped, which bounds the state to the windows still open.
+    dropped, which bounds the state to the windows still open.  One pickup
+    dated in the future would close windows early, so take pickups
+    ``outside_period`` out of the stream first.
     """
     timed = trips.select(_to_instant(PICKUP_TS).alias("_pickup_at"), "PULocationID").withWatermark("_pickup_at", lateness)
     counts = timed.groupBy(F.window("_pickup_at", "1 hour").alias("w"), "PULocationID").agg(F.count(F.lit(1)).alias("trip_count"))
@@ -121,6 +132,10 @@ def hourly_pickups_watermarked_stream(trips: DataFrame, lateness: str = "3 hours
     )
 
 
+# Days the June 2024 feed covers: the month and late records of the week before.
+FEED_PERIOD = ("2024-05-25", "2024-06-30")
+
+
 def start_upsert_job(spark: SparkSession, aggregated: DataFrame, keys: list[str], sink: str, checkpoint: str, name: str, available_now: bool = True) -> StreamingQuery:
     """Run a streaming aggregation in update mode, merging each batch into a keyed table at ``sink``."""
     return _upsert_query(aggregated, KeyedTable(spark, sink, keys), checkpoint, name, available_now)
@@ -209,10 +224,19 @@ def streaming_dedupe_trips_at(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def start_watermarked_job(trips: DataFrame, sink: str, checkpoint: str, period: tuple[str, str] = FEED_PERIOD) -> StreamingQuery:
+    """Count hourly pickups of a period; trips dated outside it go to ``<sink>-set-aside``, and their number is logged."""
+    aside = start_append_job(trips.where(outside_period(*period)), f"{sink}-set-aside", f"{checkpoint}-set-aside", "clock_errors")
+    aside.awaitTermination()
+    found = trips.sparkSession.read.schema(trips.schema).parquet(f"{sink}-set-aside").count()
+    logging.getLogger(__name__).warning("%d trips dated outside %s to %s were set aside", found, *period)
+    return start_append_job(hourly_pickups_watermarked_stream(trips.where(~outside_period(*period))), sink, checkpoint, "hourly_pickups_watermarked")
+
+
 def streaming_hourly_pickups_watermarked_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(
         spark, data_dir, "stream-hourly-wm",
-        lambda s, sink, ck: start_append_job(hourly_pickups_watermarked_stream(s), sink, ck, "hourly_pickups_watermarked"),
+        start_watermarked_job,
         lambda sink: spark.read.parquet(sink),
     )
 

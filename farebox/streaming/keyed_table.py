@@ -14,7 +14,6 @@ however long a stream runs; versions left by earlier runs are never touched.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +33,10 @@ class KeyedTable:
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
+        """All committed versions, or None before the first; an error in reading them is raised."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/*.parquet")
+        store = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self.spark.read.parquet(self.root) if store.globStatus(pattern) else None
 
     def snapshot(self, before: int | None = None) -> DataFrame | None:
         """The newest version (optionally the newest before a batch id), without the version column."""
