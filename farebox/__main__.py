@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--sink", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--zones")
-    stream.add_argument("--max-files", type=int)
+    stream.add_argument("--max-files", type=int, default=1000)
     stream.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
 
