@@ -27,7 +27,7 @@ STREAM_JOBS = [
 ]
 
 
-def start_stream(spark, job: str, source: str, sink: str, checkpoint: str, zones_path: str | None, once: bool, max_files: int | None = None):
+def start_stream(spark, job: str, source: str, sink: str, checkpoint: str, zones_path: str | None, once: bool, max_files: int = 1000):
     """Start one named streaming job; returns the running StreamingQuery."""
     from farebox.sources.tables import read_zone_lookup
     from farebox.streaming import jobs
