@@ -137,12 +137,29 @@ def test_licenses_and_chats(spark, docs):
 def test_attention_gradient_and_learning():
     rng = np.random.default_rng(1)
     documents = [np.arange(start, start + 200) % 7 for start in rng.integers(0, 7, 200)]
-    start = language_model.initial(np.full(256, 1 / 256))
-    after, steps = language_model.trained(start, iter(documents))
+    start, prior = language_model.initial(), np.full((language_model.RANKS + 1, language_model.CLASSES), -np.log(256), np.float32)
+    after, steps = language_model.trained(start, prior, iter(documents))
     held_out = np.arange(3, 90) % 7
     assert steps > 10
-    assert language_model.log_probabilities(after, held_out).mean() > language_model.log_probabilities(start, held_out).mean() + 3
-    assert len(language_model.log_probabilities(after, held_out[:1])) == 1
+    before = language_model.log_probabilities(start, prior, held_out).mean()
+    assert language_model.log_probabilities(after, prior, held_out).mean() > before + 3
+    assert len(language_model.log_probabilities(after, prior, held_out[:1])) == 1
+
+
+def test_shares_of_ids_after_another_add_up_to_one():
+    counts = np.ones(1 << 16)
+    counts[:1000] = np.arange(1000, 0, -1) * 1000
+    pairs = np.array([5 << 16 | 3, 5 << 16 | 700, 5 << 16 | 900], np.int64)
+    known = language_model.Followers.of(counts, pairs, np.array([50, 30, 20]))
+    assert np.allclose(np.exp(known.prior).sum(axis=1), 1, atol=1e-4)
+    rare = np.flatnonzero(known.within)
+    assert abs(sum(np.exp(known.rare_log_probability(np.array([5, i]))) for i in rare) - 1) < 1e-6
+
+
+def test_texts_held_out_are_likelier_than_by_word_counts(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    means = language_model.scored(docs, vocabulary(language_model.VOCABULARY)).where("held_out").selectExpr("avg(score)", "avg(base_score)").first()
+    assert means[0] > means[1]
 
 
 def test_scores_of_odd_rows(docs, nothing):
