@@ -157,7 +157,7 @@ def test_shares_of_ids_after_another_add_up_to_one():
 
 
 def test_texts_held_out_are_likelier_than_by_word_counts(spark, data_root):
-    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").repartition(4)
     means = language_model.scored(docs, vocabulary(language_model.VOCABULARY)).where("held_out").selectExpr("avg(score)", "avg(base_score)").first()
     assert means[0] > means[1]
 
