@@ -43,13 +43,16 @@ def clean_zone_lookup(zones: DataFrame) -> DataFrame:
     return zones.select(zone_key("LocationID").alias("LocationID"), *others).where(F.col("LocationID").isNotNull())
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, no_larger_than: DataFrame | None = None) -> DataFrame:
     """Mark df for broadcast only if it holds at most max_rows rows.
 
     The check runs a limit-count, which reads at most max_rows + 1 rows; when
     it fails the DataFrame is returned unhinted and Spark plans a shuffle join.
+    Where df is costly to compute, name a cheap table that has at least as many
+    rows; that one is counted instead.
     """
-    within = df.limit(max_rows + 1).count() <= max_rows
+    counted = df if no_larger_than is None else no_larger_than
+    within = counted.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if within else df
 
 

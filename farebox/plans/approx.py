@@ -95,7 +95,8 @@ def stratified_sample_by_borough(trips: DataFrame, zones: DataFrame, per_borough
     zone_rates = keyed.join(rates, keyed["Borough"].eqNullSafe(rates["_b"]), "inner").select(
         "_zone_id", F.col("Borough").alias("pickup_borough"), "_rate"
     )
-    zone_rates = bounded_broadcast(zone_rates)
+    # One rate per zone row at most, so counting the lookup spares a pass over the trips.
+    zone_rates = bounded_broadcast(zone_rates, no_larger_than=keyed)
     # Draw before the join, on the scan's own partitioning, so a retried task draws the same numbers.
     drawn = trips.withColumn("_draw", F.rand(seed))
     tagged = drawn.join(zone_rates, drawn["PULocationID"] == zone_rates["_zone_id"], "inner")
