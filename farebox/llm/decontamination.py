@@ -100,8 +100,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHAR
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    found = leaks(docs, benchmark).select("doc_id").distinct()
+    """The documents that hold no benchmark item.
+
+    The ids found are staged, so that their size is known when the join is
+    planned and a short list spares the texts a shuffle.
+    """
+    found = staged(leaks(docs, benchmark).select("doc_id").distinct(), "leaking")
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -201,8 +201,12 @@ def _between_blocks(members: DataFrame, links: DataFrame, docs: DataFrame, like:
 
 
 def without_near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
-    """docs with one document of each group of near duplicates, the one with the smallest doc_id."""
-    extra = near_duplicates(docs, like).where("doc_id != component_id").select("doc_id").distinct()
+    """docs with one document of each group of near duplicates, the one with the smallest doc_id.
+
+    The ids to drop are staged, so that their size is known when the join is
+    planned and a short list spares the texts a shuffle.
+    """
+    extra = staged(near_duplicates(docs, like).where("doc_id != component_id").select("doc_id").distinct(), "extra")
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -132,8 +132,12 @@ def _blanked(text: Column, spans: Column, mark: str) -> Column:
 
 
 def without_secrets(docs: DataFrame, mark: str = "[removed]") -> DataFrame:
-    """docs with every secret in ``text`` replaced by mark and ``n_chars``, if there, counted anew."""
-    hits = secret_spans(docs).where("size(spans) > 0").select("doc_id", "text_hash", "spans").distinct().alias("h")
+    """docs with every secret in ``text`` replaced by mark and ``n_chars``, if there, counted anew.
+
+    The spans are staged, so that their size is known when the join is planned
+    and a short list spares the texts a shuffle.
+    """
+    hits = staged(secret_spans(docs).where("size(spans) > 0").select("doc_id", "text_hash", "spans").distinct(), "spans").alias("h")
     d = docs.alias("d")
     joined = d.join(hits, F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.xxhash64("d.text") == F.col("h.text_hash")), "left")
     text = F.when(F.col("h.spans").isNull(), F.col("d.text")).otherwise(_blanked(F.col("d.text"), F.col("h.spans"), mark))
