@@ -40,12 +40,21 @@ KNOWN_TEXTS = [
 EQUIVALENT = [("licence", "license"), ("licenced", "licensed"), ("noncommercial", "non-commercial"), ("&", " and "), (r"\bversion\b|\bv(?=\d)", " ")]
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words of a text without copyright lines, joined by single spaces."""
+def _plain_lines(text: Column) -> Column:
+    """Lower-case words of a text without copyright lines, with its line breaks."""
     kept = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:copyright\b|\(c\)|©).*$", " ")
     for spelling, usual in EQUIVALENT:
         kept = F.regexp_replace(kept, spelling, usual)
-    return F.trim(F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " ")
+
+
+def _joined(plain_lines: Column) -> Column:
+    return F.trim(F.regexp_replace(plain_lines, r"\s+", " "))
+
+
+def canonical(text: Column) -> Column:
+    """Lower-case words of a text without copyright lines, joined by single spaces."""
+    return _joined(_plain_lines(text))
 
 
 def license_digests(known: DataFrame) -> DataFrame:
@@ -60,9 +69,12 @@ def find_licenses(docs: DataFrame, digests: DataFrame) -> DataFrame:
     whether the document is nothing else.  Documents with null, empty or
     unknown texts give no row; rows with equal doc_id are counted together.
     """
-    whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("unit")))
-    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("unit")))
-    units = docs.select("doc_id", F.explode(F.concat(whole, lines)).alias("u")).select("doc_id", "u.whole", F.sha2(canonical(F.col("u.unit")), 256).alias("digest"))
+    plain = docs.select("doc_id", _plain_lines(F.col("text")).alias("plain"))
+    whole = F.array(F.struct(F.lit(True).alias("whole"), _joined(F.col("plain")).alias("unit")))
+    lines = F.transform(F.split("plain", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), F.trim(x).alias("unit")))
+    # An outer explode and a digest that is never null give the optimizer no filter for which it would normalise every text again.
+    units = plain.select("doc_id", F.explode_outer(F.concat(whole, lines)).alias("u"))
+    units = units.select("doc_id", "u.whole", F.coalesce(F.sha2("u.unit", 256), F.lit("")).alias("digest"))
     return units.join(digests, "digest").groupBy("doc_id", "license_id").agg(
         F.count_if(~F.col("whole")).alias("n_lines"), F.max("whole").alias("whole_text")
     )
@@ -71,4 +83,5 @@ def find_licenses(docs: DataFrame, digests: DataFrame) -> DataFrame:
 def document_licenses_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences named in or forming each document."""
     known = spark.createDataFrame(KNOWN_TEXTS, "license_id string, text string")
-    return find_licenses(spark.read.parquet(table_path(data_dir, "documents")), license_digests(known))
+    # The known texts are the short list above, so their digests fit on every executor.
+    return find_licenses(spark.read.parquet(table_path(data_dir, "documents")), F.broadcast(license_digests(known)))
