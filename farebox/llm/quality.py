@@ -179,19 +179,20 @@ def judged(documents: DataFrame, limits: DataFrame, measures: tuple[Measure, ...
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the rules, with the columns of docs.
 
-    The measured documents are staged, so texts are measured once and never
-    shuffled: only the small table of cut-offs is joined to them.
+    The measured documents are staged, so texts are measured once.  So are the
+    cut-offs: their size is then known when the join is planned, and no text is
+    shuffled for a small table.
     """
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text", "lang", "source")
     ready = staged(measured(whole).drop("text"), "quality")
-    return judged(ready, cutoffs(ready)).where("kept").select("document.*")
+    return judged(ready, staged(cutoffs(ready), "cutoffs")).where("kept").select("document.*")
 
 
 def document_quality_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, the base rule's verdict and the final one."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", "lang", "source")
     ready = staged(measured(docs).drop("text"), "quality")
-    return judged(ready, cutoffs(ready)).select(
+    return judged(ready, staged(cutoffs(ready), "cutoffs")).select(
         "doc_id",
         *[F.col("quality")[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         base_failed().alias("base_failed"),
