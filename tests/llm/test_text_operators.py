@@ -137,13 +137,28 @@ def test_licenses_and_chats(spark, docs):
 def test_attention_gradient_and_learning():
     rng = np.random.default_rng(1)
     documents = [np.arange(start, start + 200) % 7 for start in rng.integers(0, 7, 200)]
-    start, prior = language_model.initial(), np.full((language_model.RANKS + 1, language_model.CLASSES), -np.log(256), np.float32)
+    even = np.full((language_model.RANKS + 1, language_model.CLASSES), -np.log(256), np.float32)
+    start, prior = language_model.initial(), language_model.Expected.of(even)
     after, steps = language_model.trained(start, prior, iter(documents))
     held_out = np.arange(3, 90) % 7
     assert steps > 10
-    before = language_model.log_probabilities(start, prior, held_out).mean()
-    assert language_model.log_probabilities(after, prior, held_out).mean() > before + 3
-    assert len(language_model.log_probabilities(after, prior, held_out[:1])) == 1
+    before = language_model.log_probabilities(start, prior, [held_out])[0].mean()
+    assert language_model.log_probabilities(after, prior, [held_out])[0].mean() > before + 3
+    one, all_of_it = language_model.log_probabilities(after, prior, [held_out[:1], held_out])
+    assert len(one) == 1 and np.isclose(one[0], all_of_it[0], atol=1e-5) and len(all_of_it) == len(held_out)
+
+
+def test_gradient_equals_differences():
+    rng = np.random.default_rng(2)
+    prior = np.log(rng.dirichlet(np.ones(language_model.CLASSES), language_model.RANKS + 1)).astype(np.float32)
+    expected, ranks = language_model.Expected.of(prior), rng.integers(0, 400, 100)
+    weights = language_model.initial().astype(float)
+    found = language_model.gradient(language_model.unpacked(weights), expected, *language_model.windows(ranks))
+    for at in rng.integers(0, len(weights), 60):
+        step = np.zeros(len(weights))
+        step[at] = 1e-4
+        up, down = (language_model.log_probabilities(weights + s, expected, [ranks])[0].mean(dtype=float) for s in (step, -step))
+        assert abs(found[at] + (up - down) / 2e-4) < 2e-3
 
 
 def test_shares_of_ids_after_another_add_up_to_one():
