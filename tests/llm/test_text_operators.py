@@ -181,3 +181,39 @@ def test_scores_of_odd_rows(docs, nothing):
     rows = language_model.scored(docs, vocabulary(language_model.VOCABULARY)).collect()
     assert len(rows) == len(ROWS) and all(r["score"] < 0 and r["base_score"] < 0 for r in rows)
     assert language_model.scored(nothing, vocabulary(language_model.VOCABULARY)).count() == 0
+
+
+def test_every_training_text_trains_the_model(spark, monkeypatch):
+    read, weights = spark.sparkContext.accumulator(0), language_model._weights
+
+    def counting(start, followers):
+        train = weights(start, followers)
+
+        def count(batches):
+            def seen():
+                for batch in batches:
+                    read.add(len(batch))
+                    yield batch
+
+            yield from train(seen())
+
+        return count
+
+    monkeypatch.setattr(language_model, "_weights", counting)
+    table = spark.createDataFrame([(i, f"text {i}", "en") for i in range(60)], "doc_id long, text string, lang string")
+    learned_from = language_model.scored(table, vocabulary(language_model.VOCABULARY)).where("not held_out").count()
+    assert learned_from > 40 and read.value == 2 * learned_from
+
+
+def test_rare_pairs_count_like_frequent_ones(spark, monkeypatch):
+    words = vocabulary(language_model.VOCABULARY)
+    rng = np.random.default_rng(4)
+    texts = [" ".join(np.array(PROSE.split() + [f"q{i}z{i}" for i in range(300)])[rng.integers(0, 400, 80)]) for _ in range(40)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def scores():
+        return [(r["score"], r["base_score"], r["n_known"]) for r in language_model.scored(table, words).orderBy("doc_id").collect()]
+
+    expected = scores()
+    monkeypatch.setattr(language_model, "FREQUENT", 300)
+    assert np.allclose(scores(), expected, rtol=1e-6)
