@@ -152,7 +152,7 @@ def cutoffs(documents: DataFrame, measures: tuple[Measure, ...] = MEASURES, leas
         F.col("s.lang").alias("lang"),
         F.col("s.source").alias("source"),
         F.struct(
-            *[F.when(F.col("s.n") >= least, F.least(cut(m, "s"), cut(m, "l"))).otherwise(cut(m, "l")).alias(m.name) for m in measures]
+            *[F.when(F.col("s.n") >= least, cut(m, "s")).otherwise(cut(m, "l")).alias(m.name) for m in measures]
         ).alias("cutoff"),
     )
 

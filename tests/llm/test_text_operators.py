@@ -50,6 +50,14 @@ def test_quality_counts_and_odd_rows(docs, nothing):
     assert quality.keep_good_documents(nothing).count() == 0
 
 
+def test_a_clean_source_with_many_symbols_is_kept(spark):
+    table = " ".join(f"cell{i} | {i}" for i in range(60))
+    rows = [(i, PROSE + f" {i}", "en", "prose") for i in range(900)] + [(1000 + i, table + f" {i}", "en", "tables") for i in range(250)]
+    rows += [(2000, table, "en", "prose"), (2001, table, "en", "small")]
+    found = quality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r["doc_id"] for r in found.collect()} == {r[0] for r in rows[:-2]}
+
+
 def test_near_duplicates_equal_all_pairs(spark, nothing):
     rng = np.random.default_rng(5)
     base = [f"w{i}" for i in range(80)]
