@@ -78,15 +78,16 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linked(found: DataFrame) -> DataFrame:
     """The weak parts of each text that have the part they need within SCOPE characters.
 
-    Parts are summed up per text, role and cell of SCOPE characters by their
-    first start and last end.  A candidate is joined to the cells around it, so
-    the join stays in proportion to the parts, however many one text holds.
+    Parts are summed up per text, role and each cell of SCOPE characters that
+    they cover by their first start and last end.  A candidate is joined to the
+    cells around it, so the join stays in proportion to the parts and their
+    lengths, however many one text holds.
     """
     key = ["doc_id", "text_hash"]
     parts = found.where("size(weak) > 0").select(*key, F.explode(F.concat("clear", "weak")).alias("part")).select(*key, "part.*")
     role = F.when(F.col("rank").isin(1, 4), "login").when(F.col("rank") == 5, "address").otherwise("secret")
-    cell = F.expr(f"start div {SCOPE}")
-    cells = parts.groupBy(*key, role.alias("role"), cell.alias("cell")).agg(F.min("start").alias("first"), F.max("end").alias("last"))
+    covered = F.explode(F.expr(f"sequence(start div {SCOPE}, end div {SCOPE})"))
+    cells = parts.select(*key, role.alias("role"), "start", "end", covered.alias("cell")).groupBy(*key, "role", "cell").agg(F.min("start").alias("first"), F.max("end").alias("last"))
     around = F.explode(F.expr(f"sequence(start div {SCOPE} - 1, end div {SCOPE} + 1)"))
     asking = parts.where(F.col("rank").isin(3, 4)).select(*key, "start", "rank", "end", around.alias("cell"))
     a, c = asking.alias("a"), cells.alias("c")

@@ -99,6 +99,15 @@ def test_secrets_need_their_other_part(spark, docs):
     assert cleaned[8] == 'see [removed]" there' and cleaned[1] == PROSE and len(cleaned) == 8
 
 
+def test_a_secret_beside_the_end_of_a_long_address(spark):
+    # Invented addresses and key.
+    key = "Ab3dEf6hIj9lMn2pQr5t"
+    rows = [(n, f"{'x ' * n}https://files.example/?{'part=1&' * 150} key {key}") for n in range(0, 400, 50)]
+    rows += [(1000, f"https://files.example/?{'part=1&' * 150} {'x ' * 400} key {key}")]
+    found = {r["doc_id"]: len(r["spans"]) for r in secrets.secret_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {n: int(n < 1000) for n, _ in rows}
+
+
 def test_packing_is_gapless_and_tight(docs, nothing):
     definition = vocabulary(packing.VOCABULARY)
     rows = packing.packed(docs.repartition(6), definition, capacity=512).toPandas().sort_values(["sequence_id", "offset"])
