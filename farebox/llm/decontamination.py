@@ -12,37 +12,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.html_text import STOP_WORDS
 from farebox.llm.staging import staged
 from farebox.sources.tables import table_path
 
 WINDOW = 8
-# Documents are sampled at every fourth window: a shared run of 11 words always holds one.
-STRIDE = 4
 LEAST_SHARE = 0.6
 BROADCAST_ROWS = 2_000_000
 # Private-use characters stand for a number, a unit after a number, and a name.
 NUMBER, UNIT, NAME = "\uE000", "\uE001", "\uE002"
 UNITS = "mm|cm|m|km|inches|feet|miles|mg|g|kg|tons?|ml|l|litres?|s|sec|min|minutes?|h|hours?|days?|weeks?|months?|years?|percent|dollars?|euros?"
+# Words that are no names although they often begin a sentence.
+OPENERS = STOP_WORDS | set("after before each how if one she then there we what when where who why wenn wer wie wo combien comment quand quel quelle si cuando cuántos qué".split())
+# A capitalised word, wherever it stands, so that a question reads the same in any surroundings.
+CAPITALISED = rf"(?<!\p{{L}})(?=\p{{Lu}}\p{{Ll}})(?!(?iu:{'|'.join(sorted(OPENERS))})(?!\p{{L}}))\p{{L}}+"
 VALUE = r"\p{N}+(?:[.,]\p{N}+)*|\p{L}+"
 
 
 def template(text: Column) -> Column:
     """The words of a text, lower case, with placeholders for numbers, units and names."""
-    named = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", NAME)
+    named = F.regexp_replace(text, CAPITALISED, NAME)
     counted = F.regexp_replace(named, r"\p{N}+(?:[.,]\p{N}+)*", f" {NUMBER} ")
     measured = F.regexp_replace(counted, rf"(?<={NUMBER} {{1,3}})(?i:{UNITS})(?!\p{{L}})", UNIT)
     return F.regexp_extract_all(F.lower(measured), F.lit(rf"[{NUMBER}-{NAME}]|\p{{L}}+"), F.lit(0))
 
 
-def _windows(words: Column, stride: int) -> Column:
-    """(hash, at) of every stride-th window; a text shorter than a window has none."""
+def _windows(words: Column) -> Column:
+    """(hash, at) of every window; a text shorter than a window has none."""
     return F.get(
         F.transform(
             F.array(words),
             lambda w: F.when(
                 F.size(w) >= WINDOW,
                 F.transform(
-                    F.sequence(F.lit(0), F.size(w) - WINDOW, F.lit(stride)),
+                    F.sequence(F.lit(0), F.size(w) - WINDOW),
                     lambda i: F.struct(F.xxhash64(*[F.get(w, i + k) for k in range(WINDOW)]).alias("hash"), i.alias("at")),
                 ),
             ),
@@ -61,9 +64,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHAR
     """
     docs = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     items = benchmark.where("item_id is not null").select("item_id", F.col("text").alias("item")).distinct()
-    known = items.select("item_id", F.explode(_windows(template(F.col("item")), 1)).alias("w")).select("item_id", "w.hash", F.col("w.at").alias("item_at"))
+    known = items.select("item_id", F.explode(_windows(template(F.col("item")))).alias("w")).select("item_id", "w.hash", F.col("w.at").alias("item_at"))
     small = known.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    seen = docs.select("doc_id", F.explode(_windows(template(F.col("text")), STRIDE)).alias("w")).select("doc_id", "w.hash", "w.at")
+    seen = docs.select("doc_id", F.explode(_windows(template(F.col("text")))).alias("w")).select("doc_id", "w.hash", "w.at")
     hits = seen.join(F.broadcast(known) if small else known, "hash")
     placed = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("position")).agg(F.count(F.lit(1)).alias("n"))
     best = staged(placed.groupBy("doc_id", "item_id").agg(F.max_by("position", F.struct("n", "position")).alias("position")), "hits")

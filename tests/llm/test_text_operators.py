@@ -89,6 +89,16 @@ def test_leaks_with_other_numbers_but_not_with_mixed_ones(spark, docs):
     assert decontamination.without_leaks(docs, bench).count() == len(ROWS)
 
 
+def test_short_leaks_with_other_names_are_found_at_any_place(spark):
+    # Made-up questions.
+    question = "Tom has 5 apples. Tom gives 2 to Ann. How many apples does Tom have?"
+    other = "Ben has 8 apples. Ben gives 3 to Eva. How many apples does Ben have?"
+    bench = spark.createDataFrame([(1, question)], "item_id long, text string")
+    rows = [(n, "so " * n + other) for n in range(4)] + [(9, other.replace("does Ben", "does Eva"))]
+    found = decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {r["doc_id"]: (r["position"], r["share"]) for r in found} == {n: (n, 1.0) for n in range(4)}
+
+
 def test_secrets_need_their_other_part(spark, docs):
     # Invented credentials.
     key = "Ab3dEf6hIj9lMn2pQr5t"
