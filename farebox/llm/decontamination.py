@@ -2,14 +2,16 @@
 
 Numbers, names and units become typed placeholders.  Windows of the resulting
 templates are joined by hash.  Where a document and a benchmark item share
-windows, the item is laid over the document and compared word by word, and its
-placeholders must be filled consistently: the same original value by the same
-new one throughout, and different ones by different ones.
+windows, the item is laid over the document at every place that these suggest
+and compared word by word.  Words inserted or left out shift what follows, so
+stretches found at neighbouring places count together.  The placeholders must
+be filled consistently: the same original value by the same new one
+throughout, and different ones by different ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.html_text import STOP_WORDS
@@ -37,69 +39,98 @@ def template(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(measured), F.lit(rf"[{NUMBER}-{NAME}]|\p{{L}}+"), F.lit(0))
 
 
+def _let(value: Column, use) -> Column:
+    """use(value), with value computed once even where use refers to it inside another lambda."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _windows(words: Column) -> Column:
-    """(hash, at) of every window; a text shorter than a window has none."""
-    return F.get(
-        F.transform(
-            F.array(words),
-            lambda w: F.when(
-                F.size(w) >= WINDOW,
-                F.transform(
-                    F.sequence(F.lit(0), F.size(w) - WINDOW),
-                    lambda i: F.struct(F.xxhash64(*[F.get(w, i + k) for k in range(WINDOW)]).alias("hash"), i.alias("at")),
-                ),
-            ),
-        ),
-        F.lit(0),
+    """(hash, at, n_words) of every window, n_words being the length of the text; a text shorter than a window has none."""
+
+    def hashed(w: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(w) - WINDOW)
+        window = lambda i: F.struct(F.xxhash64(*[F.get(w, i + k) for k in range(WINDOW)]).alias("hash"), i.alias("at"), F.size(w).alias("n_words"))
+        return F.when(F.size(w) >= WINDOW, F.transform(starts, window))
+
+    return _let(F.transform(words, lambda x: F.xxhash64(x)), hashed)
+
+
+def _places(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Where items may lie in documents: doc_id, item_id, position, n and near.
+
+    ``n`` windows agree when the item begins at document word ``position``.
+    ``near`` lists the stretches of agreeing windows, longest first, of all
+    positions up to half an item's length away, this one included.
+    """
+    known = items.select("item_id", F.explode(_windows(template(F.col("item")))).alias("w"))
+    known = known.select("item_id", "w.hash", F.col("w.at").alias("item_at"), F.col("w.n_words").alias("n_item"))
+    small = known.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    seen = docs.select("doc_id", F.explode(_windows(template(F.col("text")))).alias("w")).select("doc_id", "w.hash", "w.at")
+    hits = seen.join(F.broadcast(known) if small else known, "hash")
+    placed = hits.groupBy("doc_id", "item_id", "n_item", (F.col("at") - F.col("item_at")).alias("position")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("item_at").alias("first"), (F.max("item_at") + WINDOW).alias("last")
     )
+    # In thousandths of the item's length.
+    around = Window.partitionBy("doc_id", "item_id", "n_item").orderBy(F.expr("position * 1000L div n_item")).rangeBetween(-500, 500)
+    near = F.sort_array(F.collect_list(F.struct("n", "position", "first", "last")).over(around), asc=False)
+    return placed.select("doc_id", "item_id", "position", "n", near.alias("near"))
+
+
+def _compared(position: Column, near: Column, item: Column, doc: Column) -> Column:
+    """Old and new value of every item word that the document has too, with the word itself.
+
+    An item word is looked for where the longest stretch around it puts it, and
+    outside all stretches where position does.  A document word counts once,
+    also where two stretches meet in it.
+    """
+
+    def pair(x: Column, j: Column) -> Column:
+        stretch = F.get(F.filter(near, lambda s: (s["first"] <= j) & (j < s["last"])), F.lit(0))
+        at = F.coalesce(stretch["position"], position) + j
+        found = lambda y: F.struct(at.alias("at"), x["word"].alias("word"), x["value"].alias("old"), y["value"].alias("new"))
+        return _let(F.when(at >= 0, F.get(doc, at)), lambda y: F.when(x["word"] == y["word"], found(y)))
+
+    def once(found: Column) -> Column:
+        return F.filter(found, lambda x, i: F.array_position(found["at"], x["at"]) == i + 1)
+
+    return _let(F.filter(F.transform(item, pair), lambda x: x.isNotNull()), once)
+
+
+def _read(text: Column) -> Column:
+    """(word, value) of every word: its template and, in lower case, what stands there."""
+    both = F.arrays_zip(template(text).alias("word"), F.regexp_extract_all(F.lower(text), F.lit(VALUE), F.lit(0)).alias("value"))
+    return F.transform(both, lambda x: F.struct(x["word"].alias("word"), x["value"].alias("value")))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, position, share.
 
-    ``position`` is the document word where the item begins (negative if its
-    beginning is missing) and ``share`` the part of the item's template found
-    from there on.  Null or short texts match nothing; rows without a doc_id or
-    item_id cannot be named and are left out.  Repeated rows count once.
+    ``position`` is the document word where the item begins, judged by its
+    longest stretch (negative if its beginning is missing), and ``share`` the
+    part of the item's template found around there.  Null or short texts match
+    nothing; rows without a doc_id or item_id cannot be named and are left out.
+    Repeated rows count once.
     """
     docs = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     items = benchmark.where("item_id is not null").select("item_id", F.col("text").alias("item")).distinct()
-    known = items.select("item_id", F.explode(_windows(template(F.col("item")))).alias("w")).select("item_id", "w.hash", F.col("w.at").alias("item_at"))
-    small = known.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    seen = docs.select("doc_id", F.explode(_windows(template(F.col("text")))).alias("w")).select("doc_id", "w.hash", "w.at")
-    hits = seen.join(F.broadcast(known) if small else known, "hash")
-    placed = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("position")).agg(F.count(F.lit(1)).alias("n"))
-    best = staged(placed.groupBy("doc_id", "item_id").agg(F.max_by("position", F.struct("n", "position")).alias("position")), "hits")
-
-    few = best.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    pairs = best.join(items, "item_id")
-    laid = docs.join(F.broadcast(pairs) if few else pairs, "doc_id").distinct()
-
-    def cut(words: Column) -> Column:
-        return F.slice(words, F.greatest(F.col("position"), F.lit(0)) + 1, F.col("n_item"))
-
-    laid = laid.withColumn("item_words", template(F.col("item"))).withColumn("n_item", F.size("item_words"))
-    late = F.greatest(-F.col("position"), F.lit(0))
-    laid = laid.select(
-        "doc_id", "item_id", "position", "n_item",
-        F.slice("item_words", late + 1, F.col("n_item")).alias("item_words"),
-        F.slice(F.regexp_extract_all("item", F.lit(VALUE), F.lit(0)), late + 1, F.col("n_item")).alias("item_values"),
-        cut(template(F.col("text"))).alias("words"),
-        cut(F.regexp_extract_all("text", F.lit(VALUE), F.lit(0))).alias("values"),
-    )
-    same = F.size(F.filter(F.arrays_zip("item_words", "words"), lambda p: p["item_words"] == p["words"]))
-    slots = F.array_distinct(
-        F.transform(
-            F.filter(
-                F.arrays_zip("item_words", "words", "item_values", "values"),
-                lambda p: (p["item_words"] == p["words"]) & p["words"].isin(NUMBER, UNIT, NAME),
-            ),
-            lambda p: F.struct(F.lower(p["item_values"]).alias("old"), F.lower(p["values"]).alias("new")),
-        )
-    )
-    compared = laid.select("doc_id", "item_id", "position", (same / F.col("n_item")).alias("share"), slots.alias("slots"))
-    consistent = (F.size(F.array_distinct("slots.old")) == F.size("slots")) & (F.size(F.array_distinct("slots.new")) == F.size("slots"))
-    return compared.where((F.col("share") >= least_share) & consistent).select("doc_id", "item_id", "position", "share").dropDuplicates(["doc_id", "item_id"])
+    places = staged(_places(docs, items), "places")
+
+    # Texts are read once, however many places they have.
+    ids = staged(places.select("doc_id").distinct(), "hits")
+    texts = staged(docs.join(ids, "doc_id", "left_semi").select("doc_id", _read(F.col("text")).alias("doc")), "read")
+    asked = staged(items.select("item_id", _read(F.col("item")).alias("item")), "items")
+    laid = places.join(asked, "item_id").join(texts, "doc_id")
+    compared = laid.select("doc_id", "item_id", "position", "n", F.size("item").alias("n_item"), _compared(F.col("position"), F.col("near"), F.col("item"), F.col("doc")).alias("same"))
+
+    def consistent(slots: Column) -> Column:
+        return (F.size(F.array_distinct(slots["old"])) == F.size(slots)) & (F.size(F.array_distinct(slots["new"])) == F.size(slots))
+
+    filled = F.filter("same", lambda x: x["word"].isin(NUMBER, UNIT, NAME))
+    slots = F.array_distinct(F.transform(filled, lambda x: F.struct(x["old"].alias("old"), x["new"].alias("new"))))
+    share = F.size("same") / F.col("n_item")
+    found = compared.select("doc_id", "item_id", "position", "n", share.alias("share"), _let(slots, consistent).alias("consistent"))
+    best = F.max(F.struct("share", "n", "position")).alias("best")
+    return found.where((F.col("share") >= least_share) & F.col("consistent")).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.position", "best.share")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

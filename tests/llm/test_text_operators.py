@@ -99,6 +99,16 @@ def test_short_leaks_with_other_names_are_found_at_any_place(spark):
     assert {r["doc_id"]: (r["position"], r["share"]) for r in found} == {n: (n, 1.0) for n in range(4)}
 
 
+def test_leaks_with_words_inserted_or_left_out(spark):
+    # A made-up question.
+    start, end = "a slow train leaves the old station at 9 and goes to", "where 40 people get on before it turns back to the coast"
+    bench = spark.createDataFrame([(1, f"{start} New York {end}")], "item_id long, text string")
+    mixed = f"{start} New York {end}".replace("40", "9")
+    texts = [f"{start} Paris {end}", f"{start} the very big city of New York {end}", f"{mixed} and later {start} Paris {end}", f"{start} Paris {end.replace('40', '9')}", start]
+    found = decontamination.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench).collect()
+    assert {r["doc_id"] for r in found} == {0, 1, 2}
+
+
 def test_secrets_need_their_other_part(spark, docs):
     # Invented credentials.
     key = "Ab3dEf6hIj9lMn2pQr5t"
