@@ -2,19 +2,24 @@
 
 Case, punctuation, white space, copyright lines and equivalent spellings do not
 change what a licence says, so they are normalised away and only a digest of
-the rest is compared.  Both a document as a whole and each of its lines are
-looked up, since a notice usually stands on a line of its own.
+the rest is compared.  A notice usually stands on a line of its own and a
+licence on many, broken anywhere, so at each line that begins like a known text
+the run of lines as long as that text is looked up.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.quality import _let
 from farebox.sources.tables import table_path
 
 # Licence id and wording of common notices, and of one short licence in full.
-KNOWN_TEXTS = [
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -36,13 +41,35 @@ KNOWN_TEXTS = [
         "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
     ),
 ]
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """Licence id and full text of common licences, in the forms in which they are usually copied."""
+    found = []
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        forms = {text, text.partition("END OF TERMS AND CONDITIONS")[0], text.partition("APPENDIX: How to apply")[0]}
+        if path.stem.startswith("BSD"):
+            forms |= {re.sub(r"(?m)^\d\. ", "", x) for x in forms}
+            forms |= {x.replace("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR") for x in forms}
+        found += [(path.stem, x) for x in sorted(forms)]
+    return found
+
+
+KNOWN_TEXTS = NOTICES + _full_texts()
+# A line that names the holder or the licence only.  Lines of running text can begin with the same words.
+RUNNING = r"(?:notices?|holders?|owners?|licen[cs]es?|laws?|statements?|interests?|disclaimers?|doctrines?|permission|treaty|are|and|or|on|to|in|is|of|the|for|under|any|if|you|as|that|patent|trademark|resulting|ownership)\b"
+HEADING = (
+    rf"(?m)^[^\p{{L}}\p{{N}}\n(©]*(?:copyright\b(?![ \t]+{RUNNING}|[ \t]*(?:[,.;:)/\"]|$))|\(c\)(?![ \t]*{RUNNING})|©|all rights reserved\W*$|"
+    r"(?:the )?(?:mit|isc|(?:new |simplified )?bsd(?: [23]-clause)?) licen[cs]e(?: \(\w+\))?\W*$).*$"
+)
 # Spellings that mean the same, after lower-casing.
 EQUIVALENT = [("licence", "license"), ("licenced", "licensed"), ("noncommercial", "non-commercial"), ("&", " and "), (r"\bversion\b|\bv(?=\d)", " ")]
 
 
 def _plain_lines(text: Column) -> Column:
     """Lower-case words of a text without copyright lines, with its line breaks."""
-    kept = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:copyright\b|\(c\)|©).*$", " ")
+    kept = F.regexp_replace(F.lower(text), HEADING, " ")
     for spelling, usual in EQUIVALENT:
         kept = F.regexp_replace(kept, spelling, usual)
     return F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " ")
@@ -58,30 +85,58 @@ def canonical(text: Column) -> Column:
 
 
 def license_digests(known: DataFrame) -> DataFrame:
-    """license_id and digest of each known text; texts that differ only in form give one row."""
-    return known.select("license_id", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
+    """license_id, digest, length and first word of each known text; texts that differ only in form give one row."""
+    plain = known.select("license_id", canonical(F.col("text")).alias("plain")).where("plain != ''").distinct()
+    return plain.select("license_id", F.sha2("plain", 256).alias("digest"), F.length("plain").alias("n_chars"), _first_word(F.col("plain")).alias("begins"))
+
+
+def _first_word(line: Column) -> Column:
+    return F.substring_index(line, " ", 1)
+
+
+def _found(lines: Column, known: Column, beginnings: Column) -> Column:
+    """(license_id, whole) of the longest known text that begins at each line and ends with a line."""
+
+    def at(i: Column, word: Column) -> Column:
+        def matching(k: Column) -> Column:
+            # Every line has a character and a break at least.
+            run = F.array_join(F.slice(lines, i + 1, F.floor(k["n_chars"] / 2).cast("int") + 2), "\n")
+
+            def same(x: Column) -> Column:
+                ends = F.substring(x, k["n_chars"] + 1, F.lit(1)).isin("", "\n")
+                return ends & (F.sha2(F.translate(F.substring(x, F.lit(1), k["n_chars"]), "\n", " "), 256) == k["digest"])
+
+            return (k["begins"] == word) & _let(run, same)
+
+        longest = F.get(F.filter(known, matching), F.lit(0))
+        return _let(longest, lambda k: F.when(k.isNotNull(), F.struct(k["license_id"].alias("license_id"), ((i == 0) & (k["n_chars"] == _length(lines))).alias("whole"))))
+
+    each = F.transform(lines, lambda x, i: _let(_first_word(x), lambda word: F.when(F.array_contains(beginnings, word), at(i, word))))
+    return F.filter(each, lambda x: x.isNotNull())
+
+
+def _length(lines: Column) -> Column:
+    return F.length(F.array_join(lines, " "))
 
 
 def find_licenses(docs: DataFrame, digests: DataFrame) -> DataFrame:
     """One row per document and licence: doc_id, license_id, n_lines and whole_text.
 
-    ``n_lines`` counts the lines that are a known text, ``whole_text`` tells
-    whether the document is nothing else.  Documents with null, empty or
-    unknown texts give no row; rows with equal doc_id are counted together.
+    ``n_lines`` counts the lines, or runs of lines, that are a known text, and
+    ``whole_text`` tells whether the document is nothing else.  Documents with
+    null, empty or unknown texts give no row; rows with equal doc_id are
+    counted together.
     """
-    plain = docs.select("doc_id", _plain_lines(F.col("text")).alias("plain"))
-    whole = F.array(F.struct(F.lit(True).alias("whole"), _joined(F.col("plain")).alias("unit")))
-    lines = F.transform(F.split("plain", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), F.trim(x).alias("unit")))
-    # An outer explode and a digest that is never null give the optimizer no filter for which it would normalise every text again.
-    units = plain.select("doc_id", F.explode_outer(F.concat(whole, lines)).alias("u"))
-    units = units.select("doc_id", "u.whole", F.coalesce(F.sha2("u.unit", 256), F.lit("")).alias("digest"))
-    return units.join(digests, "digest").groupBy("doc_id", "license_id").agg(
-        F.count_if(~F.col("whole")).alias("n_lines"), F.max("whole").alias("whole_text")
-    )
+    longest_first = F.sort_array(F.collect_list(F.struct("n_chars", "digest", "license_id", "begins")), asc=False)
+    known = digests.agg(longest_first.alias("known"), F.collect_set("begins").alias("beginnings"))
+    lines = F.filter(F.transform(F.split(_plain_lines(F.col("text")), "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    found = _let(lines, lambda x: _found(x, F.col("known"), F.col("beginnings")))
+    # An outer explode gives the optimizer no filter for which it would normalise every text again.
+    units = docs.select("doc_id", "text").crossJoin(F.broadcast(known)).select("doc_id", F.explode_outer(found).alias("u")).select("doc_id", "u.*")
+    return units.where("license_id is not null").groupBy("doc_id", "license_id").agg(F.count(F.lit(1)).alias("n_lines"), F.max("whole").alias("whole_text"))
 
 
 def document_licenses_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences named in or forming each document."""
     known = spark.createDataFrame(KNOWN_TEXTS, "license_id string, text string")
-    # The known texts are the short list above, so their digests fit on every executor.
-    return find_licenses(spark.read.parquet(table_path(data_dir, "documents")), F.broadcast(license_digests(known)))
+    return find_licenses(spark.read.parquet(table_path(data_dir, "documents")), license_digests(known))

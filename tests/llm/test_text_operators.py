@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import textwrap
 import zlib
 from itertools import combinations
 
@@ -171,6 +172,21 @@ def test_licenses_and_chats(spark, docs):
     assert {r["conv_id"] for r in chat.rendered(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()} == {2, 4}
 
 
+def test_full_licenses_however_they_are_wrapped(spark):
+    full = {name: text for name, text in licenses.KNOWN_TEXTS if len(text) > 1000}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0"} <= set(full)
+    rows, expected = [], set()
+    for name, text in full.items():
+        for width in (50, 79):
+            wrapped = "\n".join(part if "Copyright (C)" in part else textwrap.fill(part, width) for part in text.split("\n\n"))
+            rows += [(len(rows), f"Copyright (c) 2020 A\n\n{wrapped}"), (len(rows) + 1, f"Some words.\n{wrapped}\nMore words."), (len(rows) + 2, wrapped[:-30])]
+            expected |= {(len(rows) - 3, name, True), (len(rows) - 2, name, False)}
+    known = spark.createDataFrame(licenses.KNOWN_TEXTS, "license_id string, text string")
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.license_digests(known)).collect()
+    long_ones = {(r["doc_id"], r["license_id"], r["whole_text"]) for r in found if r["doc_id"] % 3 < 2}
+    assert long_ones == expected
+
+
 def test_attention_gradient_and_learning():
     rng = np.random.default_rng(1)
     documents = [np.arange(start, start + 200) % 7 for start in rng.integers(0, 7, 200)]
