@@ -5,11 +5,17 @@ block content or boilerplate from the part of the page it stands in, its share
 of stop words, its length and its share of linked text.  Short blocks that this
 leaves open take the label of the nearest decided blocks in the same part of
 the page; if none is decided, the part itself settles it.
+
+<article> and <main> are evidence only.  Link lists in them are dropped, and
+they are weighed by their running text against what stands outside: a story in
+a plain <div> wins over teasers marked as articles, and an article over a
+notice beside it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -39,15 +45,23 @@ MARKED = re.compile(
     r"nav|navbar|navigation|navigation-?bar|newsletter|notice|popup|modal|promo|related|replies|reply|share|sharing|sidebar|social|sponsor(?:ed)?|"
     r"subscribe|toolbar|widget|complementary|contentinfo|alert)(?:$|[^a-z])"
 )
+# Names that say what a wrapper has beside its text, not what it is.
+LAYOUT = re.compile(r"(?:^|(?<=\s))(?:has|with|no|without)[-_]\S+")
 CONTENT = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
 class Blocks(HTMLParser):
-    """Collects (text, linked characters, part, kind) for each block; kind: 1 content part, -1 furniture, 0 other."""
+    """Collects (text, linked characters, part, kind) for each block; kind: 1 content part, -1 furniture, 0 other.
+
+    Links in headings do not count, since a title often links to its own page.
+    Without ``by_name``, class, id and role names mark nothing.
+    """
 
-    def __init__(self):
+    def __init__(self, by_name: bool = True):
         super().__init__(convert_charrefs=True)
+        self.by_name = by_name
         self.open: list[tuple[str, int, int]] = []
         self.found: list[tuple[str, int, int, int]] = []
         self.words: list[str] = []
@@ -70,9 +84,13 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         kind, part = self.open[-1][1:] if self.open else (0, 0)
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        names = LAYOUT.sub("", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()) if self.by_name else ""
         if tag in UNSEEN:
             kind = -2
+        elif tag == "main" and kind == -1:
+            # No furniture holds a page's <main>, whatever the wrapper is called.
+            kind, self.parts = 1, self.parts + 1
+            part = self.parts
         elif kind >= 0 and tag not in ("html", "body"):
             # A heading group inside the article belongs to it.
             if (tag in FURNITURE and not (tag == "header" and kind == 1)) or (names and MARKED.search(names) and tag not in CONTENT):
@@ -96,7 +114,7 @@ class Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open or self.open[-1][1] != -2:
             self.words.append(data)
-            self.linked += len(data) if self.links else 0
+            self.linked += len(data) if self.links and not any(t in HEADINGS for t, _, _ in self.open) else 0
 
 
 def label(text: str, linked: int, kind: int) -> int:
@@ -104,7 +122,7 @@ def label(text: str, linked: int, kind: int) -> int:
     if kind < 0:
         return -1
     if linked * 2 > len(text):
-        return -1 if kind == 0 else 0
+        return -1
     words = [w.strip(".,;:!?\"'()").lower() for w in text.split()]
     stops = sum(w in STOP_WORDS for w in words) / len(words)
     if len(words) >= 10 and stops >= 0.15:
@@ -112,16 +130,24 @@ def label(text: str, linked: int, kind: int) -> int:
     return -1 if kind == 0 and len(words) >= 10 and stops < 0.03 else 0
 
 
-def main_text(html: str | None) -> str:
-    """The content blocks of a page in order, one per line; empty for a null or empty page."""
-    parser = Blocks()
-    parser.feed(html or "")
+def weighed(blocks: list[tuple[str, int, int, int]], labels: list[int]) -> list[int]:
+    """The labels, with -1 for all of a content part, or all outside, that has under half as much running text as the other side."""
+    texts = Counter()
+    for (text, _, part, _), one in zip(blocks, labels, strict=True):
+        texts[part] += len(text) if one == 1 else 0
+    outside, inside = texts[0], texts.total() - texts[0]
+    slight = {part for part, n in texts.items() if 2 * n < (outside if part else inside)}
+    return [-1 if block[2] in slight else one for block, one in zip(blocks, labels, strict=True)]
+
+
+def content(html: str, by_name: bool) -> list[str]:
+    """The content blocks of a page in order."""
+    parser = Blocks(by_name)
+    parser.feed(html)
     parser.close()
     parser._cut()
     blocks = parser.found
-    if any(kind == 1 for _, _, _, kind in blocks):
-        blocks = [b for b in blocks if b[3] == 1]
-    labels = [label(text, linked, kind) for text, linked, _, kind in blocks]
+    labels = weighed(blocks, [label(text, linked, kind) for text, linked, _, kind in blocks])
     # Second pass: the nearest decided block of the same part on either side; content wins a tie.
     before, after = [0] * len(blocks), [0] * len(blocks)
     for near, order in ((before, range(len(blocks))), (after, range(len(blocks) - 1, -1, -1))):
@@ -131,7 +157,15 @@ def main_text(html: str | None) -> str:
                 last[blocks[i][2]] = labels[i]
             near[i] = last.get(blocks[i][2], 0)
     keep = [one or (1 if 1 in (b, a) else b or a or (1 if block[3] == 1 else -1)) for one, b, a, block in zip(labels, before, after, blocks, strict=True)]
-    return "\n".join(block[0] for block, one in zip(blocks, keep, strict=True) if one == 1)
+    return [block[0] for block, one in zip(blocks, keep, strict=True) if one == 1]
+
+
+def main_text(html: str | None) -> str:
+    """The content blocks of a page in order, one per line; empty for a null or empty page.
+
+    If names mark all of a page as furniture, they are taken to be wrong.
+    """
+    return "\n".join(content(html or "", True) or content(html or "", False))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

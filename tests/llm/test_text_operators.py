@@ -162,6 +162,19 @@ def test_main_text_keeps_the_article_only():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_main_text_without_telling_tags_or_with_misleading_ones():
+    story = "This is the story of a man and the sea that he was in for a long time, and of the fish that he had with him."
+    links = "".join(f"<li><a href=x>Another story {i}</a></li>" for i in range(5))
+    advert = "<div><a href=x>Buy the best of all shoes for you and your family in our shop today</a></div>"
+    teaser = "<article><h2><a href=x>Other</a></h2><p>It is the one that you have to read.</p></article>"
+    assert html_text.main_text(f"<ul>{links}</ul><div><h1>Title</h1><p>{story}</p></div><footer>{story}</footer>").split("\n")[-1] == story
+    assert html_text.main_text(f"{teaser * 3}<div><p>{story}</p><p>{story}</p></div>{teaser}") == f"{story}\n{story}"
+    assert html_text.main_text(f"<main><h1><a href=x>Title</a></h1><p>{story}</p>{advert}<p>{story}</p><ul>{links}</ul></main>") == f"Title\n{story}\n{story}"
+    for name in ("has-sidebar", "widget"):
+        assert html_text.main_text(f"<nav>{links}</nav><div class='{name}'><article><p>{story}</p></article></div>") == story
+    assert html_text.main_text(f"<p>{story[:60]}</p><div class='widget'><main><p>{story}</p><p>{story}</p></main></div>") == f"{story}\n{story}"
+
+
 def test_licenses_and_chats(spark, docs):
     known = spark.createDataFrame(licenses.KNOWN_TEXTS, "license_id string, text string")
     table = spark.createDataFrame([(1, "x\nRELEASED under the MIT licence!\ny"), (2, "Copyright 2020 A\nLicensed under CC BY 4.0"), (3, None)], "doc_id long, text string")
