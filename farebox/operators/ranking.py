@@ -14,16 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.lookup import BROADCAST_ROW_LIMIT, bounded_broadcast
+from farebox.sources.storage import staged
 
 
-def rows_at_group_max(df: DataFrame, group_cols: list[str], value_col: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def group_maxima(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """One row per group: its keys and its largest value.
+
+    Written to the work folder, since their number decides how they are joined
+    and they would otherwise be computed from all rows again for each use.
+    """
+    return staged(df.groupBy(*group_cols).agg(F.max(value_col).alias(value_col)), "maxima")
+
+
+def rows_at_group_max(
+    df: DataFrame, group_cols: list[str], value_col: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT, maxima: DataFrame | None = None
+) -> DataFrame:
     """Every row whose value equals the largest value of its group, ties included.
 
     Plain equality drops rows with a null group key or a null value, and
     groups whose values are all null return nothing.
 
     The per-group maxima are one row per group, from a partial aggregation of
-    two columns.  Their row count is checked first (a narrow scan); within
+    two columns, computed once (``group_maxima``) unless they are given.  Within
     the broadcast bound the rows are filtered map-side against the broadcast
     maxima, otherwise both sides are shuffled on the group key plus the
     value, which spreads even a hot group over many tasks (adaptive execution
@@ -31,9 +43,10 @@ def rows_at_group_max(df: DataFrame, group_cols: list[str], value_col: str, max_
     shuffled just to learn that the maxima were small, and nothing is left
     cached in the session.
     """
+    if maxima is None:
+        maxima = group_maxima(df, group_cols, value_col)
     keys = [F.col(g).alias(f"_key{i}") for i, g in enumerate(group_cols)]
-    maxima = df.groupBy(*keys).agg(F.max(value_col).alias("_group_max"))
-    side = bounded_broadcast(maxima, max_broadcast_rows)
+    side = bounded_broadcast(maxima.select(*keys, F.col(value_col).alias("_group_max")), max_broadcast_rows)
     conds = [F.col(g) == F.col(f"_key{i}") for i, g in enumerate(group_cols)] + [F.col(value_col) == F.col("_group_max")]
     return df.join(side, reduce(lambda a, b: a & b, conds), "left_semi")
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import to_money, trip_date
-from farebox.operators.ranking import descending_with_tiebreak, kth_largest
+from farebox.operators.ranking import descending_with_tiebreak, kth_largest, sort_keys
 from farebox.plans.reports import (
     TRIP_TIEBREAK,
     avg_fare_by_zone,
@@ -37,7 +37,7 @@ from farebox.plans.reports import (
     revenue_by_borough_unrounded,
 )
 from farebox.session import new_work_dir
-from farebox.sources.storage import write_parquet, write_zone_csv
+from farebox.sources.storage import staged, write_parquet, write_zone_csv
 from farebox.sources.tables import read_trip_records, read_zone_lookup, table_path, trips_at, zones_at
 
 OUTPUT_NAMES = ["q1_long_trips", "q2_avg_fare_by_zone", "q3_revenue_by_borough", "q4_max_tip_per_day"]
@@ -180,7 +180,13 @@ def max_tip_per_day_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_tip_trips_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first trips that earned their day's top tip; return all of them, by day."""
+    """Show the first trips that earned their day's top tip; return all of them, by day.
+
+    The daily maxima are computed once.  The trips found are few and written
+    once, so the preview and the sorted result read those instead of all trips.
+    """
     trips = trips_at(spark, data_dir)
-    max_tip_preview_from(trips, max_tip_per_day(trips)).show(20)
-    return max_tip_trips(trips)
+    winners = staged(max_tip_trips(trips, staged(max_tip_per_day(trips), "top-tips")), "top-tip-trips")
+    ordered = winners.orderBy(*sort_keys(F.col("trip_date").asc(), TRIP_TIEBREAK))
+    ordered.show(20)
+    return ordered

@@ -103,14 +103,15 @@ def max_tip_per_day(trips: DataFrame) -> DataFrame:
     return trips.groupBy(trip_date().alias("trip_date")).agg(F.max("tip_amount").alias("max_tip"))
 
 
-def max_tip_trips(trips: DataFrame) -> DataFrame:
+def max_tip_trips(trips: DataFrame, maxima: DataFrame | None = None) -> DataFrame:
     """Every trip whose tip equals its pickup day's largest tip, all ties kept, by day.
 
     Rows with a null day or tip are dropped.  Output is every input column
-    plus trip_date.
+    plus trip_date.  ``maxima`` is a ``max_tip_per_day`` already at hand.
     """
     dated = trips.withColumn("trip_date", trip_date())
-    winners = rows_at_group_max(dated, ["trip_date"], "tip_amount")
+    known = None if maxima is None else maxima.withColumnRenamed("max_tip", "tip_amount")
+    winners = rows_at_group_max(dated, ["trip_date"], "tip_amount", maxima=known)
     return winners.orderBy(*sort_keys(F.col("trip_date").asc(), TRIP_TIEBREAK))
 
 

@@ -14,6 +14,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.session import new_work_dir
 from farebox.sources.tables import read_trip_records, read_zone_csv
 
 
@@ -56,6 +57,17 @@ def write_parquet(df: DataFrame, path: str, inputs: list[str] | tuple[str, ...]
     return path
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write df to a fresh shared work folder and read it back, for results that several steps need.
+
+    They are computed once, their size is known when the next step is planned,
+    and losing an executor does not repeat the work.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_zone_csv(zones: DataFrame, path: str, inputs: list[str] | tuple[str, ...] = ()) -> str:
     """Write a zone lookup as CSV with a header, keeping text exactly.
 
@@ -115,7 +127,7 @@ def land_taxi_inputs(
     )
 
 
-def _data_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+def data_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """Every data file under a folder with its name and length, without reading contents."""
     return (
         spark.read.format("binaryFile")
@@ -141,7 +153,7 @@ def landed_file_inventory(spark: SparkSession, data_root: str) -> DataFrame:
         ("taxi_zones", ".csv", lambda p: read_zone_csv(spark, p)),
     ):
         folder = landed_path(root, dataset)
-        files = _data_files(spark, folder, suffix)
+        files = data_files(spark, folder, suffix)
         counts = reader(folder).select(F.col("_metadata.file_path").alias("path")).groupBy("path").count()
         parts.append(
             files.join(counts, "path", "left").select(
