@@ -224,21 +224,51 @@ def streaming_dedupe_trips_at(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LATENESS_HOURS = 72
+
+
+def _with_end_marks(trips: DataFrame, checkpoint: str) -> DataFrame:
+    """The pickups of a stream and those of a folder beside its checkpoint, which is empty until the period ends."""
+    columns = trips.select(PICKUP_TS, "PULocationID")
+    marks = f"{checkpoint}-end-marks"
+    trips.sparkSession.createDataFrame([], columns.schema).write.mode("ignore").parquet(marks)
+    return columns.union(trips.sparkSession.readStream.schema(columns.schema).parquet(marks))
+
+
 def start_watermarked_job(trips: DataFrame, sink: str, checkpoint: str, period: tuple[str, str] = FEED_PERIOD) -> StreamingQuery:
-    """Count hourly pickups of a period; trips dated outside it go to ``<sink>-set-aside``, and their number is logged."""
+    """Count hourly pickups of a period; trips dated outside it go to ``<sink>-set-aside``, and their number is logged.
+
+    The windows of the last three days stay open for late records; once no
+    more will come, ``finish_watermarked_job`` counts them, too.
+    """
     aside = start_append_job(trips.where(outside_period(*period)), f"{sink}-set-aside", f"{checkpoint}-set-aside", "clock_errors")
     aside.awaitTermination()
     found = trips.sparkSession.read.schema(trips.schema).parquet(f"{sink}-set-aside").count()
     logging.getLogger(__name__).warning("%d trips dated outside %s to %s were set aside", found, *period)
-    return start_append_job(hourly_pickups_watermarked_stream(trips.where(~outside_period(*period))), sink, checkpoint, "hourly_pickups_watermarked")
+    counted = _with_end_marks(trips.where(~outside_period(*period)), checkpoint)
+    return start_append_job(hourly_pickups_watermarked_stream(counted, f"{LATENESS_HOURS} hours"), sink, checkpoint, "hourly_pickups_watermarked")
+
+
+def finish_watermarked_job(trips: DataFrame, sink: str, checkpoint: str, period: tuple[str, str] = FEED_PERIOD) -> StreamingQuery:
+    """Close a period that is complete: go on with the stopped job and emit the windows that are still open.
+
+    A mark dated after the period and its lateness moves the watermark past
+    all windows.  The mark itself is in a window that is never emitted.
+    """
+    spark = trips.sparkSession
+    after = F.timestamp_add("HOUR", F.lit(LATENESS_HOURS + 25), F.lit(period[1]).cast("timestamp_ntz"))
+    mark = spark.range(1).select(after.alias(PICKUP_TS), F.lit(None).cast(trips.schema["PULocationID"].dataType).alias("PULocationID"))
+    mark.write.mode("append").parquet(f"{checkpoint}-end-marks")
+    return start_watermarked_job(trips, sink, checkpoint, period)
 
 
 def streaming_hourly_pickups_watermarked_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(
-        spark, data_dir, "stream-hourly-wm",
-        start_watermarked_job,
-        lambda sink: spark.read.parquet(sink),
-    )
+    """Count a complete month's hourly pickups, up to its last window."""
+    def run(trips: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+        start_watermarked_job(trips, sink, checkpoint).awaitTermination()
+        return finish_watermarked_job(trips, sink, checkpoint)
+
+    return _run(spark, data_dir, "stream-hourly-wm", run, lambda sink: spark.read.parquet(sink))
 
 
 # The final state of each stream equals a batch result; as DuckDB SQL over the tables.

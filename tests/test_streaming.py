@@ -104,6 +104,20 @@ def test_watermark_drops_records_later_than_allowed(spark, scratch):
     assert got == {("2024-06-01 10:00:00", 2), ("2024-06-01 14:00:00", 1), ("2024-06-01 15:00:00", 2)}
 
 
+def test_a_complete_month_is_counted_to_its_last_window(spark, sf001, scratch):
+    source, sink, checkpoint = f"{scratch}/in", f"{scratch}/sink", f"{scratch}/ck"
+    trips = spark.read.parquet(f"{sf001}/trip_records.parquet")
+    trips.coalesce(1).write.parquet(source)
+    stream = trip_stream(spark, source)
+    streaming.start_watermarked_job(stream, sink, checkpoint).awaitTermination()
+    counted = spark.read.parquet(sink).agg(F.sum("trip_count")).first()[0]
+    streaming.finish_watermarked_job(stream, sink, checkpoint).awaitTermination()
+    windows = spark.read.parquet(sink)
+    aside = spark.read.parquet(f"{sink}-set-aside").count()
+    assert counted + aside < trips.count() == windows.agg(F.sum("trip_count")).first()[0] + aside
+    assert windows.count() == windows.select("window_start", "PULocationID").distinct().count()
+
+
 def test_keyed_table_keeps_two_versions_it_wrote(spark, scratch):
     import os
 
