@@ -54,3 +54,21 @@ def zone_key(location_id: str | Column = "LocationID") -> Column:
 def to_money(amount: str | Column, precision: int = 15, scale: int = 2) -> Column:
     """Round a double half-up to a fixed-point money value; null if it does not fit."""
     return _col(amount).try_cast(f"decimal({precision},{scale})")
+
+
+HOUR = 3_600_000_000
+
+
+def clock_micros(ts: str | Column) -> Column:
+    """A timestamp as microseconds on its own clock since 1970, for arithmetic on times."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+
+
+def from_clock_micros(micros: str | Column) -> Column:
+    """The zone-less timestamp that ``clock_micros`` gave as a number."""
+    return F.timestamp_add("MICROSECOND", _col(micros), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def clock_hour(micros: str | Column) -> Column:
+    """The beginning of the hour that holds a time, both in microseconds."""
+    return _col(micros) - F.pmod(_col(micros), F.lit(HOUR))

@@ -82,3 +82,8 @@ def payment_types_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_codes_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rate_codes(spark, table_path(data_dir, "rate_codes"))
+
+
+def arrivals_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the feed received each trip record of a data folder, without a key to the trips."""
+    return spark.read.parquet(table_path(data_dir, "trip_arrivals"))

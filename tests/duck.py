@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["trip_records", "taxi_zones", "payment_types", "rate_codes"]
+TABLES = ["trip_records", "trip_arrivals", "taxi_zones", "payment_types", "rate_codes"]
 
 
 def duck_rows(sql: str, data_dir: str) -> pd.DataFrame:
