@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.plans.quality import MONTH_START
 from farebox.session import new_work_dir
 from farebox.sources.storage import land_taxi_inputs, landed_file_inventory, write_parquet, write_zone_csv
 from farebox.sources.tables import read_trip_records, read_zone_csv, table_path, trips_at, zones_at
+from farebox.sources.trip_store import TripStore
 
 
 def read_trip_records_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,13 @@ def read_zone_csv_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_zone_csv(spark, path)
 
 
+def daily_trip_store_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the month's delivery into a new trip store; sum up the days read back from it."""
+    store, month = TripStore(spark, new_work_dir(spark, "trip-store")), MONTH_START[:7]
+    store.load(trips_at(spark, data_dir), month)
+    return store.days(month).groupBy("trip_date").agg(F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_revenue"))
+
+
 def overwrite_round_trip(spark: SparkSession, first: DataFrame, second: DataFrame, target: str, inputs: list[str]) -> DataFrame:
     """Write ``first`` then ``second`` to the same Parquet target and read the target back."""
     write_parquet(first, target, inputs)
@@ -63,3 +72,9 @@ SELECT 'trip_records' AS dataset, 'parquet' AS format, COUNT(*) AS row_count FRO
 UNION ALL
 SELECT 'taxi_zones', 'csv', COUNT(*) FROM taxi_zones
 """
+
+DAILY_TRIP_STORE_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, COUNT(*) AS trip_count, SUM(total_amount) AS total_revenue
+FROM (SELECT DISTINCT * FROM trip_records) WHERE tpep_pickup_datetime >= DATE '2024-06-01' AND tpep_pickup_datetime < DATE '2024-07-01'
+GROUP BY 1
+"""

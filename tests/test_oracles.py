@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.plans import io, primitives, quality, reports, summaries
+from farebox.plans import arrivals, billing, fleet, io, primitives, quality, reports, summaries
 from farebox.streaming import jobs as streaming
 from tests.duck import assert_same_rows
 
@@ -55,6 +55,13 @@ CASES = [
     (io.read_zone_csv_at, io.READ_ZONE_CSV_SQL),
     (io.write_result_overwrite_at, io.WRITE_RESULT_OVERWRITE_SQL),
     (io.land_taxi_inputs_at, io.LAND_TAXI_INPUTS_SQL),
+    (io.daily_trip_store_at, io.DAILY_TRIP_STORE_SQL),
+    (arrivals.late_record_days_at, arrivals.LATE_RECORD_DAYS_SQL),
+    (arrivals.trips_with_arrival_at, arrivals.TRIPS_WITH_ARRIVAL_SQL),
+    (billing.fare_outlier_trips_at, billing.FARE_OUTLIER_TRIPS_SQL),
+    (fleet.shared_ride_potential_at, fleet.SHARED_RIDE_POTENTIAL_SQL),
+    (fleet.zone_taxi_balance_at, fleet.ZONE_TAXI_BALANCE_SQL),
+    (fleet.taxis_on_trip_by_hour_at, fleet.TAXIS_ON_TRIP_BY_HOUR_SQL),
     (streaming.streaming_revenue_by_borough_at, streaming.STREAMING_REVENUE_BY_BOROUGH_SQL),
     (streaming.streaming_avg_fare_by_zone_at, streaming.STREAMING_AVG_FARE_BY_ZONE_SQL),
     (streaming.streaming_max_tip_per_day_at, streaming.STREAMING_MAX_TIP_PER_DAY_SQL),
