@@ -4,7 +4,11 @@ A page is cut into blocks at its block-level tags.  The first pass calls a
 block content or boilerplate from the part of the page it stands in, its share
 of stop words, its length and its share of linked text.  Short blocks that this
 leaves open take the label of the nearest decided blocks in the same part of
-the page; if none is decided, the part itself settles it.
+the page, furniture such as share bars aside; if none is decided, the part
+itself settles it.  A heading belongs to the text that it introduces.
+
+Stop words are known for four languages.  A page in another one is judged by
+the length and link density of its blocks alone.
 
 <article> and <main> are evidence only.  Link lists in them are dropped, and
 they are weighed by their running text against what stands outside: a story in
@@ -18,6 +22,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +57,25 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
+# Share of stop words in running text, and the letters that make a text long enough to be such.
+USUAL, LONG = 0.15, 60
+
+
+class Block(NamedTuple):
+    """A text with its linked characters, the part of the page it stands in, its kind and its level as a heading.
+
+    Kind: 1 content part, -1 furniture, 0 other.  Level: 0 for no heading.
+    """
+
+    text: str
+    linked: int
+    part: int
+    kind: int
+    level: int
+
+
 class Blocks(HTMLParser):
-    """Collects (text, linked characters, part, kind) for each block; kind: 1 content part, -1 furniture, 0 other.
+    """Collects a Block for each stretch of text between block-level tags.
 
     Links in headings do not count, since a title often links to its own page.
     Without ``by_name``, class, id and role names mark nothing.
@@ -63,7 +85,7 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.by_name = by_name
         self.open: list[tuple[str, int, int]] = []
-        self.found: list[tuple[str, int, int, int]] = []
+        self.found: list[Block] = []
         self.words: list[str] = []
         self.linked = self.parts = self.links = 0
 
@@ -71,7 +93,8 @@ class Blocks(HTMLParser):
         text = " ".join("".join(self.words).split())
         if text:
             kind, part = self.open[-1][1:] if self.open else (0, 0)
-            self.found.append((text, self.linked, part, kind))
+            level = next((int(t[1]) for t, _, _ in self.open if t in HEADINGS), 0)
+            self.found.append(Block(text, self.linked, part, kind, level))
         self.words, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -117,27 +140,66 @@ class Blocks(HTMLParser):
             self.linked += len(data) if self.links and not any(t in HEADINGS for t, _, _ in self.open) else 0
 
 
-def label(text: str, linked: int, kind: int) -> int:
+def _words(text: str) -> list[str]:
+    return [w.strip(".,;:!?\"'()").lower() for w in text.split()]
+
+
+def _stops(text: str) -> float:
+    words = _words(text)
+    return sum(w in STOP_WORDS for w in words) / len(words)
+
+
+def _size(text: str) -> int:
+    """Length in letters; a character of a script without spaces says as much as several."""
+    return len(text) + 2 * sum(c >= "\u2e80" for c in text)
+
+
+def in_known_language(blocks: list[Block]) -> bool:
+    """Whether at least half of the page's running text, without furniture and links, has the usual share of stop words."""
+    known = total = 0
+    for block in blocks:
+        size = _size(block.text)
+        if block.kind >= 0 and 2 * block.linked <= len(block.text) and size >= LONG:
+            total += size
+            known += size if _stops(block.text) >= USUAL else 0
+    return 2 * known >= total
+
+
+def label(block: Block, known_language: bool) -> int:
     """First pass: 1 content, -1 boilerplate, 0 undecided."""
-    if kind < 0:
-        return -1
-    if linked * 2 > len(text):
+    if block.kind < 0 or block.linked * 2 > len(block.text):
         return -1
-    words = [w.strip(".,;:!?\"'()").lower() for w in text.split()]
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
-    if len(words) >= 10 and stops >= 0.15:
-        return 1
-    return -1 if kind == 0 and len(words) >= 10 and stops < 0.03 else 0
+    if not known_language:
+        return int(not block.level and _size(block.text) >= LONG)
+    if len(block.text.split()) < 10:
+        return 0
+    stops = _stops(block.text)
+    return 1 if stops >= USUAL else -1 if block.kind == 0 and not block.level and stops < 0.03 else 0
 
 
-def weighed(blocks: list[tuple[str, int, int, int]], labels: list[int]) -> list[int]:
+def weighed(blocks: list[Block], labels: list[int]) -> list[int]:
     """The labels, with -1 for all of a content part, or all outside, that has under half as much running text as the other side."""
     texts = Counter()
-    for (text, _, part, _), one in zip(blocks, labels, strict=True):
-        texts[part] += len(text) if one == 1 else 0
+    for block, one in zip(blocks, labels, strict=True):
+        texts[block.part] += _size(block.text) if one == 1 else 0
     outside, inside = texts[0], texts.total() - texts[0]
     slight = {part for part, n in texts.items() if 2 * n < (outside if part else inside)}
-    return [-1 if block[2] in slight else one for block, one in zip(blocks, labels, strict=True)]
+    return [-1 if block.part in slight else one for block, one in zip(blocks, labels, strict=True)]
+
+
+def headed(blocks: list[Block], labels: list[int]) -> list[int]:
+    """The labels, with those of open headings settled: 1 if content follows before the next heading of the same rank, -1 if only boilerplate does."""
+    labels = list(labels)
+    follows: dict[int, list[int]] = {}
+    for i in range(len(blocks) - 1, -1, -1):
+        below, level = follows.setdefault(blocks[i].part, [0] * 7), blocks[i].level
+        if level and not labels[i]:
+            labels[i] = below[level]
+        if level:
+            below[level:] = [0] * (7 - level)
+        elif labels[i]:
+            below[:] = [max(labels[i], x) if x else labels[i] for x in below]
+    return labels
 
 
 def content(html: str, by_name: bool) -> list[str]:
@@ -147,17 +209,18 @@ def content(html: str, by_name: bool) -> list[str]:
     parser.close()
     parser._cut()
     blocks = parser.found
-    labels = weighed(blocks, [label(text, linked, kind) for text, linked, _, kind in blocks])
+    known = in_known_language(blocks)
+    labels = headed(blocks, weighed(blocks, [label(block, known) for block in blocks]))
     # Second pass: the nearest decided block of the same part on either side; content wins a tie.
     before, after = [0] * len(blocks), [0] * len(blocks)
     for near, order in ((before, range(len(blocks))), (after, range(len(blocks) - 1, -1, -1))):
         last: dict[int, int] = {}
         for i in order:
-            if labels[i]:
-                last[blocks[i][2]] = labels[i]
-            near[i] = last.get(blocks[i][2], 0)
-    keep = [one or (1 if 1 in (b, a) else b or a or (1 if block[3] == 1 else -1)) for one, b, a, block in zip(labels, before, after, blocks, strict=True)]
-    return [block[0] for block, one in zip(blocks, keep, strict=True) if one == 1]
+            if labels[i] and blocks[i].kind >= 0:
+                last[blocks[i].part] = labels[i]
+            near[i] = last.get(blocks[i].part, 0)
+    keep = [one or (1 if 1 in (b, a) else b or a or (1 if block.kind == 1 else -1)) for one, b, a, block in zip(labels, before, after, blocks, strict=True)]
+    return [block.text for block, one in zip(blocks, keep, strict=True) if one == 1]
 
 
 def main_text(html: str | None) -> str:
