@@ -49,7 +49,14 @@ def clear_spans(text: str) -> list[tuple[int, int, int]]:
 
 def weak_parts(text: str, clear: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """(start, rank, end) of parts that need another: 3 a random-looking string, 4 a login, 5 an address."""
-    parts = [(m.start(), 3, m.end()) for m in RANDOM_RUN.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b in clear)]
+    parts, at, reached = [], 0, 0
+    # Both are in order, so one pass over each tells which runs meet a clear secret.
+    for m in RANDOM_RUN.finditer(text):
+        while at < len(clear) and clear[at][0] < m.end():
+            reached = max(reached, clear[at][2])
+            at += 1
+        if reached <= m.start():
+            parts.append((m.start(), 3, m.end()))
     parts += [(m.start(), 4, m.end()) for m in LOGIN.finditer(text)]
     return sorted(parts + [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)])
 
@@ -120,28 +127,33 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     return joined.select("f.doc_id", "f.text_hash", "clear", "clear_sha256", spans.alias("spans"))
 
 
-def _blanked(text: Column, spans: Column, mark: str) -> Column:
-    """text with every stretch covered by spans replaced by mark."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-
-    def step(state: Column, s: Column) -> Column:
-        between = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(s["start"] - state["at"], F.lit(0)).cast("int"))
-        added = F.when(s["start"] >= state["at"], F.concat(between, F.lit(mark))).otherwise(F.lit(""))
-        return F.struct(F.concat(state["done"], added).alias("done"), F.greatest(state["at"], s["end"]).alias("at"))
-
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["done"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
+def blanked(text: str, spans: list[dict], mark: str) -> str:
+    """text with every stretch covered by spans, given in order, replaced by mark."""
+    pieces, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            pieces += [text[at : span["start"]], mark]
+        at = max(at, span["end"])
+    return "".join([*pieces, text[at:]])
 
 
 def without_secrets(docs: DataFrame, mark: str = "[removed]") -> DataFrame:
     """docs with every secret in ``text`` replaced by mark and ``n_chars``, if there, counted anew.
 
     The spans are staged, so that their size is known when the join is planned
-    and a short list spares the texts a shuffle.
+    and a short list spares the texts a shuffle.  Only texts that hold a secret
+    are sent to Python.
     """
+
+    @F.arrow_udf("string")
+    def blank(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(texts, spans, strict=True)
+        return pa.array([blanked(t.as_py(), s.as_py(), mark) if t.is_valid else None for t, s in rows], pa.string())
+
     hits = staged(secret_spans(docs).where("size(spans) > 0").select("doc_id", "text_hash", "spans").distinct(), "spans").alias("h")
     d = docs.alias("d")
     joined = d.join(hits, F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.xxhash64("d.text") == F.col("h.text_hash")), "left")
-    text = F.when(F.col("h.spans").isNull(), F.col("d.text")).otherwise(_blanked(F.col("d.text"), F.col("h.spans"), mark))
+    text = F.coalesce(blank(F.when(F.col("h.spans").isNotNull(), F.col("d.text")), F.col("h.spans")), F.col("d.text"))
     new = {"text": text, "n_chars": F.when(F.col("h.spans").isNull(), F.col("d.n_chars")).otherwise(F.length(text)) if "n_chars" in docs.columns else None}
     return joined.select(*[new[c].alias(c) if c in new else F.col(f"d.`{c}`") for c in docs.columns])
 
