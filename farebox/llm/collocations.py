@@ -7,9 +7,9 @@
 2. Equal chunks become one dictionary entry with its frequency.
 3. Phrases are counted inside distinct chunks only, weighted by frequency.
    Each occurrence counts in the one chunk that it starts in, before the overlap.
-   A phrase can only be frequent if the shorter phrases at both its ends are, so
-   phrases are counted length by length, by hash, and only where a filter of
-   bounded size says that both ends may be frequent.
+   A phrase can only be frequent if all shorter phrases in it are, so first
+   words, then pairs, then longer phrases are counted by hash, and only where a
+   filter of bounded size says that all their words or pairs may be frequent.
 4. What passed the filter is counted once more by its words, which is exact.
 """
 
@@ -20,10 +20,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.llm.batches import text_slices
 from farebox.llm.staging import staged
 from farebox.sources.tables import table_path
 
@@ -35,12 +35,24 @@ FILTER_BITS = 26
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hashed(words: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
-    """For each word its hash and its number among the distinct ones, and how many there are."""
+def _hashed(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, computed over the bytes of all words at once."""
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    text = np.frombuffer(words.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].astype(np.uint64)
+    ends -= ends[0]
+    sizes = np.diff(ends)
+    powers = np.cumprod(np.full(max(1, int(sizes.max(initial=0))), MIX))
+    text += np.uint64(1)
+    text *= powers[np.arange(len(text)) - np.repeat(ends[:-1], sizes)]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(text)])
+    found = sums[ends[1:]] - sums[ends[:-1]]
+    return (found ^ (found >> np.uint64(29))) * MIX
+
+
+def _numbered(words: pa.Array) -> tuple[np.ndarray, int]:
+    """For each word its number among the distinct ones, and how many there are."""
     encoded = words.dictionary_encode()
-    numbers = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    distinct = np.array([xxhash.xxh3_64_intdigest(w) for w in encoded.dictionary.to_pylist()], np.uint64)
-    return distinct[numbers] if len(distinct) else np.zeros(0, np.uint64), numbers, len(distinct)
+    return encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64), len(encoded.dictionary)
 
 
 def _longer(shorter: np.ndarray, words: np.ndarray, n: int) -> np.ndarray:
@@ -64,7 +76,7 @@ def _joined(words: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 def _chunks(overlap: int, spacing: int):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             text = pc.replace_substring_regex(pc.ascii_lower(batch.column(1)), MARKS, " \n ")
             split = pc.split_pattern(pc.replace_substring(text, "\t", " "), " ")
             words, doc = pc.list_flatten(split), pc.list_parent_indices(split).to_numpy()
@@ -78,7 +90,7 @@ def _chunks(overlap: int, spacing: int):
             new = np.concatenate([[True], (piece[1:] != piece[:-1]) | (doc[1:] != doc[:-1])])
             bounds = np.flatnonzero(np.concatenate([new, [True]]))
             piece_end = np.repeat(bounds[1:], np.diff(bounds))
-            window = hashes = _hashed(words)[0]
+            window = hashes = _hashed(words)
             for n in range(2, overlap + 1):
                 window = _longer(window, hashes, n)
             fits = np.arange(len(window)) + overlap <= piece_end[: len(window)]
@@ -113,10 +125,9 @@ class _Places:
         self.left = sizes[self.row] - place
         self.starts = place < chunks["starts"].to_numpy()[self.row]
         self.times = chunks["times"].to_numpy()[self.row]
-        self.hashes, self.numbers, self.distinct = _hashed(self.words)
+        self.hashes = _hashed(self.words)
         self.lang = chunks["lang"].combine_chunks()
-        seeds, self.lang_number, _ = _hashed(self.lang)
-        self.seed = seeds[self.row] * MIX
+        self.seed = _hashed(self.lang)[self.row] * MIX
 
     def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray]]:
         """For each length the hashes of all phrases, language included."""
@@ -146,21 +157,23 @@ def _may_be_frequent(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (known[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _hash_counts(length: int, known: np.ndarray):
-    """Occurrences of phrases of one length by hash, where the phrases at both ends may be frequent."""
+def _hash_counts(lengths: range, known: np.ndarray):
+    """Occurrences of phrases of some lengths by hash, where all their parts one word shorter than the first length may be frequent."""
+    part = lengths[0] - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for places in _gathered(batches):
-            shorter = None
-            for n, hashes in places.phrases(length):
-                if n == length - 1:
-                    shorter = _may_be_frequent(known, hashes)
-            chosen = places.starts[: len(hashes)] & places.complete(length)
-            if shorter is not None:
-                chosen &= shorter[: len(hashes)] & shorter[1 : len(hashes) + 1]
-            found, at = np.unique(hashes[chosen], return_inverse=True)
-            times = np.bincount(at, places.times[: len(hashes)][chosen], len(found)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["hash", "times"])
+            hopeful = parts = np.ones(len(places.left) + 1, bool)
+            for n, hashes in places.phrases(lengths[-1]):
+                if n == part:
+                    hopeful = parts = _may_be_frequent(known, hashes)
+                if n not in lengths or not len(hashes):
+                    continue
+                hopeful = hopeful[: len(hashes)] & parts[n - part : n - part + len(hashes)]
+                chosen = places.starts[: len(hashes)] & places.complete(n) & hopeful
+                found, at = np.unique(hashes[chosen], return_inverse=True)
+                times = np.bincount(at, places.times[: len(hashes)][chosen], len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["hash", "times"])
 
     return count
 
@@ -170,11 +183,13 @@ def _phrase_counts(longest: int, known: np.ndarray):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for places in _gathered(batches):
+            numbers, distinct = _numbered(places.words)
+            langs, _ = _numbered(places.lang)
             for n, hashes in places.phrases(longest):
                 at = np.flatnonzero(places.starts[: len(hashes)] & places.complete(n) & _may_be_frequent(known, hashes))
-                same = places.lang_number[places.row[at]]
+                same = langs[places.row[at]]
                 for k in range(n):
-                    _, first, same = np.unique(same * places.distinct + places.numbers[at + k], return_index=True, return_inverse=True)
+                    _, first, same = np.unique(same * distinct + numbers[at + k], return_index=True, return_inverse=True)
                 if not len(at):
                     continue
                 times = np.bincount(same, places.times[at], len(first)).astype(np.int64)
@@ -190,8 +205,10 @@ def frequent_phrases(chunks: DataFrame, least: int, longest: int) -> DataFrame:
     """lang, phrase, length and a, the exact number of occurrences, of all phrases with at least ``least`` of them."""
     known = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     bit = F.expr(f"shiftrightunsigned(hash, {64 - FILTER_BITS})")
-    for length in range(1, longest + 1):
-        counted = chunks.mapInArrow(_hash_counts(length, known), "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
+    for lengths in (range(1, 2), range(2, 3), range(3, longest + 1)):
+        if not lengths:
+            break
+        counted = chunks.mapInArrow(_hash_counts(lengths, known), "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
         words = counted.where(F.col("times") >= least).groupBy(F.shiftright(bit, 6).alias("at"))
         # At most one row for each 64 bits of the filter reaches the driver.
         found = words.agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63))")).alias("bits")).toArrow()

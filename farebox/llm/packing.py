@@ -27,6 +27,8 @@ VOCABULARY = "word_bpe_49k.json"
 CAPACITY = 4096
 END_ID = 1
 FAN_IN = 16
+# Pieces returned at a time, each with up to CAPACITY ids.
+OUTPUT_ROWS = 500
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,22 +66,23 @@ def _pieces(definition: str, capacity: int, end_id: int, with_ids: bool):
     """Encode a partition's documents, cut the long ones and pack the pieces locally."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(definition).encode, int(end_id).to_bytes(4, "little")
+        end = int(end_id).to_bytes(4, "little")
         rows: list[tuple] = []
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py()) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    kept = zlib.compress(part, 1) if with_ids else None
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), kept))
+        with encoder(definition) as tool:
+            for batch in batches:
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                    ids = tool.encode(text.as_py()) + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at : at + 4 * capacity]
+                        kept = zlib.compress(part, 1) if with_ids else None
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), kept))
         if not rows:
             return
         doc_ids, piece, start, length, crc, kept = zip(*rows, strict=True)
         bins, offsets = best_fit(np.array(length, np.int64), capacity)
         bins += TaskContext.get().partitionId() << 32
-        for at in range(0, len(rows), 5000):
-            part = slice(at, at + 5000)
+        for at in range(0, len(rows), OUTPUT_ROWS):
+            part = slice(at, at + OUTPUT_ROWS)
             columns = [pa.array(x[part], t) for x, t in ((doc_ids, pa.int64()), (piece, pa.int32()), (start, pa.int64()), (length, pa.int64()), (crc, pa.int64()))]
             columns += [pa.array(bins[part]), pa.array(offsets[part])]
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "bin", "offset"]

@@ -11,9 +11,12 @@ import os
 import re
 import sys
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -26,8 +29,8 @@ PLAIN = re.compile(r"[ -~À-ÿ]*\Z")
 PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+\Z")
 MARKS = tuple(".,;:!?")
 CLINGING_SPACE = re.compile(r"\s | \s")
-# Pieces a worker remembers at most, about 200 bytes each.
-REMEMBERED = 1_000_000
+# Pieces a task remembers at most, about 200 bytes each.
+REMEMBERED = 100_000
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -55,11 +58,17 @@ class Remembered(dict):
 
 
 class Encoder:
-    """Encodes texts as the tokenizer does with ``add_special_tokens=False``; names of special tokens are ordinary text."""
+    """Encodes texts as the tokenizer does with ``add_special_tokens=False``.
 
-    def __init__(self, definition: str):
+    The name of a special token in a text becomes that token's id, as is the
+    library's default; with ``plain_names`` it is ordinary text.
+    """
+
+    def __init__(self, definition: str, plain_names: bool = False):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_names
+        names = [] if plain_names else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(names) or r"(?!)", re.IGNORECASE)
         self.size = self.tokenizer.get_vocab_size()
         self.model = self.tokenizer.model
         self.lowers = self.tokenizer.normalizer is not None
@@ -90,6 +99,8 @@ class Encoder:
         """The ids of a whole text; none for a null or empty one."""
         if not text:
             return b""
+        if self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if self.lowers:
             return b"".join(map(self.first.__getitem__, text.replace("\n", " ").split(" ")))
         lines = text.split("\n")
@@ -103,6 +114,21 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
-    """One encoder for each vocabulary and Python worker, with what it remembers."""
+def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
+
+
+@contextmanager
+def encoder(definition: str) -> Iterator[Encoder]:
+    """The Python worker's encoder for a vocabulary, for one task.
+
+    Workers outlive their tasks, so what the encoder has remembered is freed at
+    the end, and so is memory that Arrow keeps for later.
+    """
+    found = _encoder(definition)
+    try:
+        yield found
+    finally:
+        found.first.clear()
+        found.later.clear()
+        pa.default_memory_pool().release_unused()

@@ -99,16 +99,15 @@ class TokenStore:
 
 def _write_shard(definition: str, folder: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition)
-        kind = "<u2" if max(encode.size, end_id + 1) <= 1 << 16 else "<u4"
         store, path = fs.FileSystem.from_uri(folder)
         name, keys, lengths = uuid.uuid4().hex, [], []
         end = int(end_id).to_bytes(4, "little")
         store.create_dir(path, recursive=True)
-        with store.open_output_stream(f"{path}/{name}.ids") as out:
+        with encoder(definition) as tool, store.open_output_stream(f"{path}/{name}.ids") as out:
+            kind = "<u2" if max(tool.size, end_id + 1) <= 1 << 16 else "<u4"
             for batch in batches:
                 for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                    ids = np.frombuffer(encode.encode(text.as_py()) + end, "<u4")
+                    ids = np.frombuffer(tool.encode(text.as_py()) + end, "<u4")
                     out.write(ids.astype(kind).tobytes())
                     keys.append(doc_id.as_py() if doc_id.is_valid else NULL_KEY)
                     lengths.append(len(ids))

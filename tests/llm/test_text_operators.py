@@ -8,10 +8,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from farebox.llm import chat, decontamination, html_text, language_model, licenses, near_duplicates, packing, quality, secrets, token_store
 from farebox.llm.near_duplicates import Likeness
-from farebox.llm.subwords import Encoder, vocabulary
+from farebox.llm.subwords import Encoder, encoder, vocabulary
 from farebox.session import new_work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, quality string"
@@ -81,33 +82,39 @@ def test_near_duplicates_equal_all_pairs(spark, nothing):
     assert near_duplicates.without_near_duplicates(nothing).count() == 0
 
 
+def found_in(spark, items: list[str], texts: list[str]) -> dict[int, tuple]:
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["doc_id"]: (r["position"], r["share"]) for r in decontamination.leaks(table, bench).collect()}
+
+
 def test_leaks_with_other_numbers_but_not_with_mixed_ones(spark, docs):
-    question = "a train covers 120 km in 3 hours and then waits 3 hours before it goes on to the next town"
-    bench = spark.createDataFrame([(1, question), (2, None)], "item_id long, text string")
-    texts = [question, question.replace("120", "75").replace("3", "8"), question.replace("waits 3", "waits 4"), "nothing of the kind"]
-    table = spark.createDataFrame([(i, f"before it. {t} after it") for i, t in enumerate(texts)], "doc_id long, text string")
-    assert {r["doc_id"] for r in decontamination.leaks(table, bench).collect()} == {0, 1}
-    assert decontamination.without_leaks(docs, bench).count() == len(ROWS)
+    # A made-up question; in the last text its numbers follow no pattern.
+    question = "take 3 from 7 and 3 from 9 and then add 3 to 7 or take 9 from 3"
+    mixed = "take 1 from 2 and 4 from 5 and then add 6 to 8 or take 10 from 11"
+    texts = [question, question.replace("3", "8").replace("7", "5"), question.replace("7", "3"), question[:-1] + "5", "nothing of the kind", mixed]
+    assert set(found_in(spark, [question, None], [f"before it. {t} after it" for t in texts])) == {0, 1, 2, 3}
+    assert decontamination.without_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).count() == len(ROWS)
 
 
-def test_short_leaks_with_other_names_are_found_at_any_place(spark):
-    # Made-up questions.
+def test_leaks_with_other_names_are_found_at_any_place(spark):
+    # Made-up questions; in the last but one a name is mixed up, in the last two numbers have become equal.
     question = "Tom has 5 apples. Tom gives 2 to Ann. How many apples does Tom have?"
     other = "Ben has 8 apples. Ben gives 3 to Eva. How many apples does Ben have?"
-    bench = spark.createDataFrame([(1, question)], "item_id long, text string")
-    rows = [(n, "so " * n + other) for n in range(4)] + [(9, other.replace("does Ben", "does Eva"))]
-    found = decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
-    assert {r["doc_id"]: (r["position"], r["share"]) for r in found} == {n: (n, 1.0) for n in range(4)}
+    texts = ["so " * n + other for n in range(4)] + [other.replace("does Ben", "does Eva"), other.replace("8", "3")]
+    assert found_in(spark, [question], texts) == {n: (n if n < 4 else 0, 1.0) for n in range(6)}
 
 
 def test_leaks_with_words_inserted_or_left_out(spark):
     # A made-up question.
     start, end = "a slow train leaves the old station at 9 and goes to", "where 40 people get on before it turns back to the coast"
-    bench = spark.createDataFrame([(1, f"{start} New York {end}")], "item_id long, text string")
-    mixed = f"{start} New York {end}".replace("40", "9")
-    texts = [f"{start} Paris {end}", f"{start} the very big city of New York {end}", f"{mixed} and later {start} Paris {end}", f"{start} Paris {end.replace('40', '9')}", start]
-    found = decontamination.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench).collect()
-    assert {r["doc_id"] for r in found} == {0, 1, 2}
+    texts = [f"{start} Paris {end}", f"{start} the very big city of New York {end}", f"{start} and {end}", start, end[:30]]
+    assert set(found_in(spark, [f"{start} New York {end}"], texts)) == {0, 1, 2}
+
+
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["We ask: what is THE capital of France, now?", "What is the capital of Spain?", "yes", "yes, of course", None, "", "capital of France"]
+    assert found_in(spark, ["What is the capital of France?", "Yes.", "", None], texts) == {0: (2, 1.0), 2: (0, 1.0)}
 
 
 def test_secrets_need_their_other_part(spark, docs):
@@ -129,6 +136,17 @@ def test_a_secret_beside_the_end_of_a_long_address(spark):
     assert found == {n: int(n < 1000) for n, _ in rows}
 
 
+def test_a_long_text_full_of_keys_is_scanned_and_cleaned(spark):
+    # Invented keys, some inside an assignment.
+    keys = " ".join(f"k{i} Ab3dEf6hIj9lMn2p{i:06d} é token=Zy8xWv5uTs2r{i:06d}Qp" for i in range(40_000))
+    clear = secrets.clear_spans(keys)
+    weak = secrets.weak_parts(keys, clear)
+    assert len(clear) == 40_000 == len([w for w in weak if w[1] == 3])
+    assert not {w[0] for w in weak} & {c[0] for c in clear}
+    cleaned = secrets.without_secrets(spark.createDataFrame([(1, keys)], "doc_id long, text string")).first()["text"]
+    assert cleaned.count("[removed]") == 40_000 and "Zy8x" not in cleaned and cleaned.endswith("é [removed]")
+
+
 def test_packing_is_gapless_and_tight(docs, nothing):
     definition = vocabulary(packing.VOCABULARY)
     rows = packing.packed(docs.repartition(6), definition, capacity=512).toPandas().sort_values(["sequence_id", "offset"])
@@ -148,11 +166,19 @@ def test_token_store_round_trip(spark, docs):
 
 
 def test_encoder_equals_the_library():
-    odd = ["a  b", "a \n b\n\nc", " lead", "trail ", "it's I'LL", "Σας ΟΔΟΣ", "e\u0301 x", "\x1cq", "a\r\nb", "<|endoftext|> hi", "12a, b."]
+    odd = ["a  b", "a \n b\n\nc", " lead", "trail ", "it's I'LL", "Σας ΟΔΟΣ", "e\u0301 x", "\x1cq", "a\r\nb", "<|endoftext|> hi", "x<|StartOfText|>y <|startoftext|>", "12a, b."]
     for name in (packing.VOCABULARY, token_store.VOCABULARY):
-        tool = Encoder(vocabulary(name))
-        for text in odd:
-            assert np.frombuffer(tool.encode(text), "<u4").tolist() == tool.tokenizer.encode(text, add_special_tokens=False).ids
+        library = Tokenizer.from_str(vocabulary(name))
+        for plain in (False, True):
+            tool, library.encode_special_tokens = Encoder(vocabulary(name), plain), plain
+            for text in odd:
+                assert np.frombuffer(tool.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_a_task_leaves_nothing_remembered():
+    with encoder(vocabulary(packing.VOCABULARY)) as tool:
+        assert tool.encode("some words") and tool.first
+    assert not tool.first and not tool.later
 
 
 def test_main_text_keeps_the_article_only():
@@ -175,6 +201,33 @@ def test_main_text_without_telling_tags_or_with_misleading_ones():
     assert html_text.main_text(f"<p>{story[:60]}</p><div class='widget'><main><p>{story}</p><p>{story}</p></main></div>") == f"{story}\n{story}"
 
 
+def test_titles_stay_whatever_stands_below_them():
+    story = "This is the story of a man and the sea that he was in for a long time."
+    contents = "<ul><li><a href=#a>The first part</a></li><li><a href=#b>The second part</a></li></ul>"
+    for between in ("<div class='share'>Share this</div>", contents, "<div class=share>Share</div>" + contents):
+        assert html_text.main_text(f"<article><h1>The title</h1>{between}<p>{story}</p></article>") == f"The title\n{story}"
+        assert html_text.main_text(f"<div><h1>The title</h1>{between}<h2>Part one</h2><p>{story}</p></div>") == f"The title\nPart one\n{story}"
+    assert html_text.main_text(f"<article><h1>The title</h1><p>{story}</p><h3>Replies</h3><div class=comments>{story}</div></article>") == f"The title\n{story}"
+
+
+# Made-up news in languages without a list of stop words.
+FOREIGN = {
+    "Мост": "Вчера в городе открыли новый мост через реку, который жители ждали больше десяти лет, и первые машины уже проехали по нему.",
+    "Most": "Wczoraj w mieście otwarto nowy most nad rzeką, na który mieszkańcy czekali ponad dziesięć lat, i przejechały po nim pierwsze samochody.",
+    "Bron": "Igår öppnades den nya bron över floden, som invånarna hade väntat på i mer än tio år, och de första bilarna körde över den.",
+    "新しい橋": "昨日、市内で新しい橋が開通しました。住民は十年以上この橋を待っていました。最初の車がすでに橋を渡りました。",
+}
+
+
+@pytest.mark.parametrize("title", FOREIGN)
+def test_pages_in_other_languages_are_kept(title):
+    story, menu = FOREIGN[title], "<ul>" + "<li><a href=x>Link</a></li>" * 6 + "</ul>"
+    wanted = f"{title}\n{story}\n{story}"
+    assert html_text.main_text(f"{menu}<div><h1>{title}</h1><p>{story}</p><p>{story}</p></div><footer>{story}</footer>") == wanted
+    notice = "<div>This is a page that is for all of you and that was made by us.</div>"
+    assert html_text.main_text(f"{menu}{notice}<article><h1>{title}</h1><p>{story}</p><p>{story}</p></article>") == wanted
+
+
 def test_licenses_and_chats(spark, docs):
     known = spark.createDataFrame(licenses.KNOWN_TEXTS, "license_id string, text string")
     table = spark.createDataFrame([(1, "x\nRELEASED under the MIT licence!\ny"), (2, "Copyright 2020 A\nLicensed under CC BY 4.0"), (3, None)], "doc_id long, text string")
