@@ -33,6 +33,8 @@ from farebox.sources.tables import table_path
 UNIVERSE_BITS = 22
 # Rows of the cluster table, 16 bytes each, up to which it is sent to every executor.
 BROADCAST_ROWS = 2_000_000
+# Parts into which the copies of one text are dealt when their component is looked up.
+COPY_PARTS = 4096
 
 
 @dataclass(frozen=True)
@@ -160,8 +162,10 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     described = staged(
         docs.mapInArrow(_described(like), "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures"
     )
-    classes = described.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    firsts = described.join(classes.withColumnRenamed("digest", "own"), F.col("doc_id") == F.col("id"), "left_semi")
+    described = described.withColumn("part", F.expr(f"pmod(xxhash64(doc_id), {COPY_PARTS})"))
+    parts = described.where("digest is not null").groupBy("digest", "part").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    classes = parts.groupBy("digest").agg(F.min("first").alias("id"), F.sum("n").alias("n"))
+    firsts = described.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     met = banded.join(hubs, "band").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
@@ -178,9 +182,11 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     links = staged(texts.withColumn("asks", F.lit(True)).groupBy("cluster", "block").applyInArrow(_links(like), schema), "within")
     if not members.where("blocks > 1").isEmpty():
         links = links.union(_between_blocks(members.where("blocks > 1"), links, docs, like))
-    found = components(links)
-    placed = described.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").join(found, "id", "left")
-    return placed.select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
+    # A class finds its component once and hands it to each part that has copies, so no task gets all copies of a text.
+    named = classes.join(components(links), "id", "left").where("n > 1 or component is not null")
+    named = parts.select("digest", "part").join(named.select("digest", F.coalesce("component", "id").alias("component")), "digest")
+    placed = described.select("doc_id", "n_shingles", "digest", "part").join(named, ["digest", "part"], "left")
+    return placed.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def _between_blocks(members: DataFrame, links: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
