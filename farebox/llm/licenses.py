@@ -4,7 +4,8 @@ Case, punctuation, white space, copyright lines and equivalent spellings do not
 change what a licence says, so they are normalised away and only a digest of
 the rest is compared.  A notice usually stands on a line of its own and a
 licence on many, broken anywhere, so at each line that begins like a known text
-the run of lines as long as that text is looked up.
+the runs of lines as long as such texts are hashed, and their digests are joined
+with the known ones.
 """
 
 from __future__ import annotations
@@ -31,6 +32,14 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+        '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
+        "See the License for the specific language governing permissions and limitations under the License.",
+    ),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
@@ -65,14 +74,23 @@ HEADING = (
 )
 # Spellings that mean the same, after lower-casing.
 EQUIVALENT = [("licence", "license"), ("licenced", "licensed"), ("noncommercial", "non-commercial"), ("&", " and "), (r"\bversion\b|\bv(?=\d)", " ")]
+# Places where a licence names its holder, after punctuation is gone, and the usual wording there.
+HOLDERS = [
+    (r"neither\s+the\s+names?\s+of\s+(?:\S+\s+){1,20}?nor\s+the\s+names\b", "neither the name of the copyright holder nor the names"),
+    (r"provided\s+by\s+(?:\S+\s+){1,20}?as\s+is\s+and\s+any\s+express\b", "provided by the copyright holders and contributors as is and any express"),
+    (r"in\s+no\s+event\s+shall\s+(?:\S+\s+){1,20}?be\s+liable\s+for\s+any\s+direct\b", "in no event shall the copyright holder or contributors be liable for any direct"),
+]
 
 
 def _plain_lines(text: Column) -> Column:
-    """Lower-case words of a text without copyright lines, with its line breaks."""
+    """Lower-case words of a text without copyright lines and holders' names, with its line breaks."""
     kept = F.regexp_replace(F.lower(text), HEADING, " ")
     for spelling, usual in EQUIVALENT:
         kept = F.regexp_replace(kept, spelling, usual)
-    return F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " ")
+    kept = F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " ")
+    for named, usual in HOLDERS:
+        kept = F.regexp_replace(kept, named, usual)
+    return kept
 
 
 def _joined(plain_lines: Column) -> Column:
@@ -94,46 +112,58 @@ def _first_word(line: Column) -> Column:
     return F.substring_index(line, " ", 1)
 
 
-def _found(lines: Column, known: Column, beginnings: Column) -> Column:
-    """(license_id, whole) of the longest known text that begins at each line and ends with a line."""
+def _runs(lines: Column, lengths: Column) -> Column:
+    """(line, n_chars, digest, whole) of the runs of lines that could be a known text.
 
-    def at(i: Column, word: Column) -> Column:
-        def matching(k: Column) -> Column:
-            # Every line has a character and a break at least.
-            run = F.array_join(F.slice(lines, i + 1, F.floor(k["n_chars"] / 2).cast("int") + 2), "\n")
-
-            def same(x: Column) -> Column:
-                ends = F.substring(x, k["n_chars"] + 1, F.lit(1)).isin("", "\n")
-                return ends & (F.sha2(F.translate(F.substring(x, F.lit(1), k["n_chars"]), "\n", " "), 256) == k["digest"])
-
-            return (k["begins"] == word) & _let(run, same)
+    ``lengths`` maps the first word of known texts to their lengths.  Every run
+    starts and ends with a line.
+    """
 
-        longest = F.get(F.filter(known, matching), F.lit(0))
-        return _let(longest, lambda k: F.when(k.isNotNull(), F.struct(k["license_id"].alias("license_id"), ((i == 0) & (k["n_chars"] == _length(lines))).alias("whole"))))
+    def at(i: Column, possible: Column) -> Column:
+        # Every line has a character and a break at least.
+        reach = F.floor(F.array_max(possible) / 2).cast("int") + 2
 
-    each = F.transform(lines, lambda x, i: _let(_first_word(x), lambda word: F.when(F.array_contains(beginnings, word), at(i, word))))
-    return F.filter(each, lambda x: x.isNotNull())
+        def hashed(run: Column) -> Column:
+            fitting = F.filter(possible, lambda n: (F.length(run) >= n) & F.substring(run, n + 1, F.lit(1)).isin("", "\n"))
+            return F.transform(
+                fitting,
+                lambda n: F.struct(
+                    i.alias("line"),
+                    n.alias("n_chars"),
+                    F.sha2(F.translate(F.substring(run, F.lit(1), n), "\n", " "), 256).alias("digest"),
+                    ((i == 0) & (n == F.length(F.array_join(lines, " ")))).alias("whole"),
+                ),
+            )
 
+        return _let(F.array_join(F.slice(lines, i + 1, reach), "\n"), hashed)
 
-def _length(lines: Column) -> Column:
-    return F.length(F.array_join(lines, " "))
+    each = F.transform(lines, lambda x, i: _let(F.element_at(lengths, _first_word(x)), lambda n: F.when(n.isNotNull(), at(i, n))))
+    return F.flatten(F.filter(each, lambda x: x.isNotNull()))
 
 
 def find_licenses(docs: DataFrame, digests: DataFrame) -> DataFrame:
     """One row per document and licence: doc_id, license_id, n_lines and whole_text.
 
     ``n_lines`` counts the lines, or runs of lines, that are a known text, and
-    ``whole_text`` tells whether the document is nothing else.  Documents with
-    null, empty or unknown texts give no row; rows with equal doc_id are
-    counted together.
+    ``whole_text`` tells whether the document is nothing else.  Where several
+    known texts begin at one line, the longest counts.  Documents with null,
+    empty or unknown texts give no row; rows with equal doc_id are counted
+    together.  ``digests`` is a list of licences, not of documents: its first
+    words and lengths are read where the job is planned.
     """
-    longest_first = F.sort_array(F.collect_list(F.struct("n_chars", "digest", "license_id", "begins")), asc=False)
-    known = digests.agg(longest_first.alias("known"), F.collect_set("begins").alias("beginnings"))
+    begins = digests.groupBy("begins").agg(F.collect_set("n_chars").alias("lengths")).collect()
+    entries = [F.lit(""), F.array().cast("array<int>")]
+    for row in begins:
+        entries += [F.lit(row["begins"]), F.array(*map(F.lit, sorted(row["lengths"])))]
     lines = F.filter(F.transform(F.split(_plain_lines(F.col("text")), "\n"), lambda x: F.trim(x)), lambda x: x != "")
-    found = _let(lines, lambda x: _found(x, F.col("known"), F.col("beginnings")))
+    runs = _let(lines, lambda x: _runs(x, F.create_map(*entries)))
     # An outer explode gives the optimizer no filter for which it would normalise every text again.
-    units = docs.select("doc_id", "text").crossJoin(F.broadcast(known)).select("doc_id", F.explode_outer(found).alias("u")).select("doc_id", "u.*")
-    return units.where("license_id is not null").groupBy("doc_id", "license_id").agg(F.count(F.lit(1)).alias("n_lines"), F.max("whole").alias("whole_text"))
+    units = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.explode_outer(runs).alias("run")).select("doc_id", "text_id", "run.*")
+    met = units.join(F.broadcast(digests.select("digest", "license_id")), "digest")
+    # Repeated rows find the same texts at the same lines, so they are counted before the longest is chosen.
+    places = met.groupBy("doc_id", "text_id", "line", "n_chars", "license_id", "whole").agg(F.count(F.lit(1)).alias("n"))
+    longest = places.groupBy("doc_id", "text_id", "line").agg(F.max(F.struct("n_chars", "license_id", "whole", "n")).alias("found"))
+    return longest.groupBy("doc_id", "found.license_id").agg(F.sum("found.n").alias("n_lines"), F.max("found.whole").alias("whole_text"))
 
 
 def document_licenses_at(spark: SparkSession, data_dir: str) -> DataFrame:

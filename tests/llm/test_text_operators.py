@@ -253,6 +253,23 @@ def test_full_licenses_however_they_are_wrapped(spark):
     assert long_ones == expected
 
 
+def test_notices_with_comment_marks_and_other_holders(spark, nothing):
+    known = spark.createDataFrame(licenses.KNOWN_TEXTS, "license_id string, text string")
+    digests = licenses.license_digests(known)
+    header = next(text for name, text in licenses.KNOWN_TEXTS if "this file except" in text and len(text) < 1000)
+    bsd = next(text for name, text in licenses.KNOWN_TEXTS if name == "BSD-3-Clause" and len(text) > 1000)
+    # Holders are made up for the test.
+    other = bsd.replace("the copyright holder nor", "Example Widgets, Inc. nor").replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE WIDGETS, INC.")
+    assert other != bsd
+    code = "import x\n" + "\n".join("# " + line for line in textwrap.wrap(header, 70)) + "\nx()"
+    rows = [(1, code, 0), (2, other, 0), (3, "Licensed under the MIT License.", 0), (3, "Licensed under the MIT License.", 0), (None, "x\nLicensed under CC BY 4.0.", 0), (4, "", 0), (5, bsd.replace("binary form", "any form"), 0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, license_id int")
+    found = {tuple(r) for r in licenses.find_licenses(table, digests).select("doc_id", "license_id", "n_lines", "whole_text").collect()}
+    assert found == {(1, "Apache-2.0", 1, False), (2, "BSD-3-Clause", 1, True), (3, "MIT", 2, True), (None, "CC-BY-4.0", 1, False)}
+    assert licenses.find_licenses(nothing, digests).isEmpty()
+    assert licenses.find_licenses(table, digests.limit(0)).isEmpty()
+
+
 def test_attention_gradient_and_learning():
     rng = np.random.default_rng(1)
     documents = [np.arange(start, start + 200) % 7 for start in rng.integers(0, 7, 200)]
