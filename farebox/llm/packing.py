@@ -1,7 +1,7 @@
 """Packing tokenized documents into as few fixed-length sequences as possible.
 
 Each partition packs its own pieces best-fit, longest first.  Sequences that
-can still take something travel up a tree: neighbouring partitions' open
+are nearly full are finished there.  The others travel up a tree: neighbouring partitions' open
 sequences are packed as if they were pieces, again best-fit, until one group
 is left.  A partition ends with at most one sequence that is no more than half
 full, so what travels is small, and no documents are shuffled.
@@ -27,6 +27,8 @@ VOCABULARY = "word_bpe_49k.json"
 CAPACITY = 4096
 END_ID = 1
 FAN_IN = 16
+# Share of its capacity from which a sequence is nearly full and takes nothing more from other partitions.
+NEARLY_FULL = 0.99
 # Pieces returned at a time, each with up to CAPACITY ids.
 OUTPUT_ROWS = 500
 
@@ -117,8 +119,8 @@ def _moves(local: DataFrame, capacity: int) -> DataFrame | None:
         least, groups = bins.agg(F.min("used"), F.max(F.expr("shiftright(bin, 32)"))).first()
         if least is None:
             return moves
-        # A sequence that cannot take even the emptiest one is finished.
-        waiting = bins.where(F.col("used") + F.lit(least) <= capacity)
+        # A sequence that is nearly full or cannot take even the emptiest one is finished.
+        waiting = bins.where((F.col("used") < NEARLY_FULL * capacity) & (F.col("used") + F.lit(least) <= capacity))
         placed = staged(
             waiting.groupBy(F.expr(f"shiftright(bin, 32) div {fan}").alias("part"))
             .applyInArrow(_merged(capacity), "bin long, target long, shift long, used long"),
