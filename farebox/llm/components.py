@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from farebox.llm.staging import staged
 
+# Parts into which the links of one id are dealt when they learn the smallest id among them.
+PARTS = 64
+
 
 def components(links: DataFrame) -> DataFrame:
     """The smallest reachable id of every id that has a link.
@@ -16,13 +19,18 @@ def components(links: DataFrame) -> DataFrame:
     which at least halves long chains; the graph is stable after a number of
     rounds that grows with the logarithm of its size.  Each round is written
     to shared storage and only its row count and checksum reach the driver.
+
+    An id may have a large share of all links.  These learn its smallest
+    neighbour in parts, so no task gets them all.
     """
 
     def stars(edges: DataFrame, larger: bool) -> DataFrame:
         if larger:
             edges = edges.select("a", "b").union(edges.select("b", "a"))
-        lowest = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        hung = edges.join(lowest, "a")
+        dealt = edges.withColumn("part", F.expr(f"pmod(xxhash64(b), {PARTS})"))
+        parts = dealt.groupBy("a", "part").agg(F.min("b").alias("low"))
+        lowest = parts.groupBy("a").agg(F.least(F.min("low"), F.col("a")).alias("low"))
+        hung = dealt.join(parts.select("a", "part").join(lowest, "a"), ["a", "part"])
         moved = hung.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b")) if larger else (
             hung.where(F.col("b") != F.col("low")).select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest.select("a", "low"))
         )
