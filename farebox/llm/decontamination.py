@@ -62,12 +62,23 @@ def _windows(words: Column) -> Column:
     return _let(F.transform(words, lambda x: F.xxhash64(x)), hashed)
 
 
+def _uncovered(stretches: Column) -> Column:
+    """The stretches that reach beyond each of those before them; in a text that repeats itself these are few."""
+
+    def add(kept: Column, x: Column) -> Column:
+        covered = F.exists(kept, lambda s: (s["first"] <= x["first"]) & (x["last"] <= s["last"]))
+        return F.when(covered, kept).otherwise(F.concat(kept, F.array(x)))
+
+    return F.aggregate(stretches, F.slice(stretches, 1, 1), add)
+
+
 def _places(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Where items may lie in documents: doc_id, item_id, position, n and near.
 
     ``n`` windows agree when the item begins at document word ``position``.
     ``near`` lists the stretches of agreeing windows, longest first, of all
-    positions up to half an item's length away, this one included.
+    positions up to half an item's length away, this one included.  Those that
+    lie within a longer one are left out.
     """
     known = items.select("item_id", F.explode(_windows(template(F.col("item")))).alias("w"))
     known = known.select("item_id", "w.hash", F.col("w.at").alias("item_at"), F.col("w.n_words").alias("n_item"))
@@ -80,7 +91,7 @@ def _places(docs: DataFrame, items: DataFrame) -> DataFrame:
     # In thousandths of the item's length.
     around = Window.partitionBy("doc_id", "item_id", "n_item").orderBy(F.expr("position * 1000L div n_item")).rangeBetween(-500, 500)
     near = F.sort_array(F.collect_list(F.struct("n", "position", "first", "last")).over(around), asc=False)
-    return placed.select("doc_id", "item_id", "position", "n", near.alias("near"))
+    return placed.select("doc_id", "item_id", "position", "n", _uncovered(near).alias("near"))
 
 
 def _compared(position: Column, near: Column, item: Column, doc: Column, begins: Column) -> Column:
