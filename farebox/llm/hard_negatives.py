@@ -2,10 +2,11 @@
 
 Vectors are rotated several ways and of each component only the sign is kept,
 along with the vector's length and its alignment with what the signs spell.
-For an anchor, counting common bits gives an estimate of every inner product,
-and since what the code leaves out is orthogonal to it, the Cauchy-Schwarz
-inequality gives an interval that surely holds the true value.  Only vectors whose interval can still matter are
-scored, in integers, so results are exact.
+For an anchor, its products with what the signs spell estimate every inner
+product, for many anchors and vectors in one multiplication.  Since what the
+code leaves out is orthogonal to it, the Cauchy-Schwarz inequality gives an
+interval that surely holds the true value.  Only vectors whose interval can
+still matter are scored, in integers, so results are exact.
 
 Vectors are dealt into parts of bounded size.  A task holds one part, packed,
 and lets all anchors pass by; no anchor or vector is ever joined to another
@@ -30,8 +31,8 @@ PART_ROWS = 100_000
 ANCHORS_PER_ROW = 64
 # Rotations whose signs are kept; one alone leaves intervals too wide to spare anything.
 ROTATIONS = 8
-# Bits to which an anchor's rotated components are rounded before bits are counted.
-ANCHOR_BITS = 6
+# Estimates of a part that are put in order to find the highest ones.
+SCOUTS = 2_000
 
 
 @lru_cache(maxsize=2)
@@ -70,6 +71,11 @@ def _codes(width: int):
     return encode
 
 
+def _exact(largest: float) -> type:
+    """The type that multiplies fastest among those that keep whole numbers up to this size exact."""
+    return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+
+
 class Part:
     """A task's share of the vectors, in order of id, and bounds of their inner products with an anchor."""
 
@@ -78,39 +84,39 @@ class Part:
         self.width = width
         self.ids, self.labels = table["id"].to_numpy(), table["label"].to_numpy()
         vectors = _matrix(table["x"].combine_chunks(), width)
-        self.codes = np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8).reshape(-1, ROTATIONS * width // 8).view(np.uint64)
-        self.ones = np.bitwise_count(self.codes).sum(axis=1)
-        self.length, self.code_length, self.alignment = (table[c].to_numpy() for c in ("length", "code_length", "alignment"))
+        length, code_length, alignment = (table[c].to_numpy() for c in ("length", "code_length", "alignment"))
+        codes = np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8).reshape(len(self.ids), ROTATIONS * width // 8)
+        self.spelled = np.empty((len(self.ids), width), np.float32)
+        for i in range(0, len(codes), 10_000):
+            signs = np.unpackbits(codes[i : i + 10_000], axis=1) * 2.0 - 1
+            self.spelled[i : i + 10_000] = signs @ _rotations(width).T / np.maximum(code_length[i : i + 10_000, None], 1e-300)
+        # Scores of longer vectors could leave the range of 32-bit floats.
+        kind = np.float32 if length.max(initial=0) < 1e15 else np.float64
+        self.rounding = 2e-7 * (width + 16)
+        self.along, self.outside, self.slack = (x.astype(kind) for x in (length * alignment, length * np.sqrt(np.maximum(1 - alignment**2, 0)), length * self.rounding))
         self.largest = float(np.abs(vectors).max(initial=0))
-        # Whole numbers of this size stay exact as 64-bit floats, which are faster to multiply.
-        self.vectors = vectors.astype(float) if width * self.largest**2 < 2**53 else vectors
+        self.vectors = vectors.astype(_exact(self.largest))
+
+    def cosines(self, anchors: np.ndarray) -> np.ndarray:
+        """For each anchor, the cosines between it and what every vector's signs spell."""
+        anchors = anchors.astype(float)
+        return (anchors / np.maximum(np.linalg.norm(anchors, axis=1, keepdims=True), 1)).astype(np.float32) @ self.spelled.T
 
-    def bounds(self, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def bounds(self, anchor: np.ndarray, cosines: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The least and greatest inner product that each vector can have with the anchor."""
-        rotated = anchor.astype(float) @ _rotations(self.width)
-        low = rotated.min()
-        step = max((rotated.max() - low) / (2**ANCHOR_BITS - 1), 1e-300)
-        levels = np.rint((rotated - low) / step).astype(np.uint32)
-        common = np.zeros(len(self.ids))
-        for bit in range(ANCHOR_BITS):
-            plane = np.packbits((levels >> bit & 1).astype(bool)).view(np.uint64)
-            common += np.bitwise_count(self.codes & plane).sum(axis=1) * float(1 << bit)
-        # A sign is 2 * bit - 1, and the rounded anchor is low + step * level.
-        product = 2 * (low * self.ones + step * common) - low * len(rotated) - step * float(levels.sum())
-        code_length = np.maximum(self.code_length, 1e-300)
-        along, rounding = product / code_length, np.abs(rotated - low - step * levels).sum() / code_length
-        size = float(np.linalg.norm(anchor.astype(float)))
-        outside = np.sqrt(np.maximum(size**2 - np.maximum(np.abs(along) - rounding, 0) ** 2, 0))
-        left_out = np.sqrt(np.maximum(1 - self.alignment**2, 0))
-        middle = self.length * self.alignment * along
-        slack = self.length * (np.abs(self.alignment) * rounding + left_out * outside + 1e-6 * size) + 1e-6
+        cosines = self.cosines(anchor[None])[0] if cosines is None else cosines
+        size = max(float(np.linalg.norm(anchor.astype(float))), 1.0)
+        slack = np.sqrt(1 + 3 * self.rounding - cosines * cosines) * self.outside
+        slack += self.slack
+        slack *= size
+        middle = cosines * self.along
+        middle *= size
         return middle - slack, middle + slack
 
     def scores(self, anchor: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Exact inner products with the vectors at the given places."""
-        if self.width * self.largest * float(np.abs(anchor).max(initial=0)) < 2**53:
-            return (self.vectors[at] @ anchor).astype(np.int64)
-        return self.vectors[at].astype(np.int64) @ anchor
+        kind = _exact(self.width * self.largest * float(np.abs(anchor).max(initial=0)))
+        return (self.vectors[at].astype(kind, copy=False) @ anchor.astype(kind)).astype(np.int64)
 
 
 def _first(scores: np.ndarray, count: int) -> np.ndarray:
@@ -124,25 +130,37 @@ def _first(scores: np.ndarray, count: int) -> np.ndarray:
     return places[np.lexsort((places, -scores[places]))]
 
 
-def _best_in(part: Part, anchor: np.ndarray, allowed: np.ndarray, bounds: tuple[np.ndarray, np.ndarray], count: int, least: float, most: float):
-    """The first ``count`` allowed vectors with a score from ``least`` to ``most``: places and scores."""
+def _contenders(part: Part, anchor: np.ndarray, allowed: np.ndarray, bounds: tuple[np.ndarray, np.ndarray], count: int, ranges: list[tuple[float, float]]):
+    """The allowed vectors that can be among the first ``count`` of a range, from a least to a greatest score: places and scores."""
     low, high = bounds[0][allowed], bounds[1][allowed]
-    possible = (high >= least) & (low <= most)
-    # The best of a few likely vectors tell how high the others must at least be able to reach.
-    estimate = np.where(possible & (low + high <= 2 * most), low + high, -math.inf)
-    likely = np.argpartition(estimate, -8 * count)[-8 * count :] if len(estimate) > 8 * count else np.arange(len(estimate))
+    # The best of a few likely vectors that lie in all ranges tell how high the others must at least be able to reach.
+    least, most = max(r[0] for r in ranges), min(r[1] for r in ranges)
+    estimate = low + high
+    estimate[estimate > 2 * most] = -math.inf
+    some = estimate[:: max(1, -(-len(estimate) // SCOUTS))]
+    likely = np.flatnonzero(estimate >= np.partition(some, -count)[-count]) if len(some) > count else np.arange(len(estimate))
+    if len(likely) > 8 * count:
+        likely = likely[np.argpartition(estimate[likely], -8 * count)[-8 * count :]]
     reached = part.scores(anchor, allowed[likely])
     reached = reached[(reached >= least) & (reached <= most)]
-    if len(reached) >= count:
-        possible &= high >= np.partition(reached, -count)[-count]
-    at = allowed[possible]
-    scores = part.scores(anchor, at)
+    needed = np.partition(reached, -count)[-count] if len(reached) >= count else min(r[0] for r in ranges)
+    at = allowed[(high >= float(needed)) & (low <= max(r[1] for r in ranges))]
+    return at, part.scores(anchor, at)
+
+
+def _best_of(at: np.ndarray, scores: np.ndarray, count: int, least: float, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``count`` of the given places with a score from ``least`` to ``most``, and their scores."""
     fits = (scores >= least) & (scores <= most)
     at, scores = at[fits], scores[fits]
     chosen = _first(scores, count)
     return at[chosen], scores[chosen]
 
 
+def _best_in(part: Part, anchor: np.ndarray, allowed: np.ndarray, bounds: tuple[np.ndarray, np.ndarray], count: int, least: float, most: float):
+    """The first ``count`` allowed vectors with a score from ``least`` to ``most``: places and scores."""
+    return _best_of(*_contenders(part, anchor, allowed, bounds, count, [(least, most)]), count, least, most)
+
+
 def _positives(count: int):
     def find(part: Part, anchor: dict, vector: np.ndarray, bounds) -> Iterator[tuple]:
         allowed = np.flatnonzero((part.labels == anchor["label"]) & (part.ids != anchor["id"]))
@@ -155,12 +173,14 @@ def _positives(count: int):
 
 def _negatives(count: int, percents: tuple[int, int]):
     def find(part: Part, anchor: dict, vector: np.ndarray, bounds) -> Iterator[tuple]:
-        allowed = np.flatnonzero(part.labels != anchor["label"])
-        for positive in anchor["positives"]:
-            least, most = -(-percents[0] * positive["score"] // 100), percents[1] * positive["score"] // 100
-            if least > most:
-                continue
-            at, scores = _best_in(part, vector, allowed, bounds, count, least, most)
+        ranges = [(-(-percents[0] * p["score"] // 100), percents[1] * p["score"] // 100) for p in anchor["positives"]]
+        wanted = [(p, r) for p, r in zip(anchor["positives"], ranges, strict=True) if r[0] <= r[1]]
+        if not wanted:
+            return
+        # The positives of an anchor score alike, so vectors are scored once for all of them.
+        found = _contenders(part, vector, np.flatnonzero(part.labels != anchor["label"]), bounds, count, [r for _, r in wanted])
+        for positive, (least, most) in wanted:
+            at, scores = _best_of(*found, count, least, most)
             for i, score in zip(part.ids[at].tolist(), scores.tolist(), strict=True):
                 yield anchor["id"], positive["id"], positive["score"], i, score
 
@@ -183,9 +203,10 @@ def _search(find: Callable, width: int):
                 if batch["anchors"][row].as_py():
                     part = part or Part(pa.Table.from_batches(held), width)
                     vectors = _matrix(members.field("x"), width)
+                    asking = pa.table({c: members.field(c) for c in ("id", "label", "positives")}).to_pylist()
                     rows = [
-                        r for anchor, vector in zip(members.to_pylist(), vectors, strict=True)
-                        for r in find(part, anchor, vector, part.bounds(vector))
+                        r for anchor, vector, cosines in zip(asking, vectors, part.cosines(vectors), strict=True)
+                        for r in find(part, anchor, vector, part.bounds(vector, cosines))
                     ]
                     columns = list(zip(*rows, strict=True)) or [[]] * len(names)
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)

@@ -70,3 +70,15 @@ def test_intervals_hold_the_true_product_and_spare_most_vectors(monkeypatch):
     monkeypatch.setattr(mined.Part, "scores", lambda self, anchor, at: scored.append(len(at)) or plainly(self, anchor, at))
     at, scores = mined._best_in(part, vectors[0], np.arange(1, len(vectors)), part.bounds(vectors[0]), 5, -np.inf, np.inf)
     assert sorted(scores) == sorted(vectors[1:] @ vectors[0])[-5:] and sum(scored) < 0.2 * len(vectors)
+
+
+def test_positives_of_an_anchor_share_the_scoring_of_its_negatives(monkeypatch):
+    vectors = np.random.default_rng(4).integers(-60, 60, (5000, 64))
+    table = pa.table({"id": np.arange(5000), "label": np.arange(5000) % 10, "x": pa.array(vectors.tolist(), pa.list_(pa.int64()))})
+    part = mined.Part(pa.Table.from_batches(mined._codes(64)(table.combine_chunks().to_batches())), 64)
+    anchor, bounds = {"id": 0, "label": 0}, part.bounds(vectors[0])
+    anchor["positives"] = [{"id": i, "score": s} for *_, i, s in mined._positives(5)(part, anchor, vectors[0], bounds)]
+    scored, plainly = [], mined.Part.scores
+    monkeypatch.setattr(mined.Part, "scores", lambda self, anchor, at: scored.append(len(at)) or plainly(self, anchor, at))
+    assert len(list(mined._negatives(3, (50, 95))(part, anchor, vectors[0], bounds))) == 15
+    assert sum(scored) < len(vectors)
