@@ -46,17 +46,18 @@ def trips_with_arrival(trips: DataFrame, arrivals: DataFrame, out_root: str, inp
     earliest delivery, the second the next, and so on, so no delivery is
     used twice.  A trip without a delivery has a null ``received_at``.
 
-    The join runs once and is written as one table divided in two; both parts
-    are returned as read back, the deliveries unchanged.
+    Trips and deliveries are shuffled once, by what they share, and numbered and
+    matched where they meet.  The result is written as one table divided in
+    two; both parts are returned as read back, the deliveries unchanged.
     """
-    trip_order = Window.partitionBy(*SHARED).orderBy(F.col(DROPOFF_TS).asc_nulls_last())
-    log_order = Window.partitionBy(*SHARED).orderBy(F.col("received_at").asc_nulls_last())
-    numbered = trips.select(F.struct("*").alias("trip"), *SHARED, F.row_number().over(trip_order).alias("turn")).alias("t")
-    log = arrivals.select(F.struct("*").alias("delivery"), *SHARED, F.row_number().over(log_order).alias("turn")).alias("l")
-    same = F.col("t.turn") == F.col("l.turn")
-    for column in SHARED:
-        same &= F.col(f"t.{column}").eqNullSafe(F.col(f"l.{column}"))
-    matched = numbered.join(log, same, "full").select("trip", "delivery", F.col("trip").isNull().alias("left_over"))
+    def side(rows: DataFrame, name: str, order: str) -> DataFrame:
+        return rows.select(F.struct("*").alias(name), *SHARED, F.lit(name).alias("side"), F.col(order).alias("time"))
+
+    together = side(trips, "trip", DROPOFF_TS).unionByName(side(arrivals, "delivery", "received_at"), allowMissingColumns=True).repartition(*SHARED)
+    turn = F.row_number().over(Window.partitionBy(*SHARED, "side").orderBy(F.col("time").asc_nulls_last()))
+    matched = together.withColumn("turn", turn).groupBy(*SHARED, "turn").agg(
+        F.first("trip", ignorenulls=True).alias("trip"), F.first("delivery", ignorenulls=True).alias("delivery")
+    ).select("trip", "delivery", F.col("trip").isNull().alias("left_over"))
     written = trips.sparkSession.read.schema(matched.schema).parquet(write_parquet(matched, out_root, inputs, partition_by=["left_over"]))
     return written.where("not left_over").select("trip.*", "delivery.received_at"), written.where("left_over").select("delivery.*")
 

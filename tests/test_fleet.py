@@ -101,3 +101,11 @@ def test_each_delivery_is_used_once(spark, scratch):
     assert hours == {0: None, 1: 2, 2: 5, 3: 3, 4: None}
     assert found.columns == [*edge_trips(spark).columns, "received_at"]
     assert sorted(map(tuple, left.collect())) == sorted([log[2], log[4]])
+
+
+def test_trips_and_deliveries_are_shuffled_once(spark, scratch, monkeypatch):
+    plans, write = [], arrivals.write_parquet
+    monkeypatch.setattr(arrivals, "write_parquet", lambda df, *a, **k: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, *a, **k))
+    trips = edge_trips(spark, [trip(1, "2024-06-01 08:00:00", "2024-06-01 08:30:00", 1, 1, 5, 6, 5, 0, 6)])
+    arrivals.trips_with_arrival(trips, spark.createDataFrame([], LOG), f"{scratch}/matched")
+    assert [p.count("Exchange ") for p in plans] == [1]
