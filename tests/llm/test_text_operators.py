@@ -297,6 +297,27 @@ def test_gradient_equals_differences():
         assert abs(found[at] + (up - down) / 2e-4) < 2e-3
 
 
+def test_block_equals_a_plain_transformer():
+    rng, width, half = np.random.default_rng(4), language_model.WIDTH, language_model.HALF
+    w = {n: rng.normal(0, 0.3, shape) for n, shape in language_model.SHAPES.items()}
+    seen = rng.integers(0, language_model.CLASSES, (3, language_model.WINDOW))
+    found, part = language_model.attend(w, seen).read, width // language_model.HEADS
+
+    def normal(x):
+        return x / np.sqrt((x * x).mean() + 1e-5)
+
+    for window, results in zip(seen, found, strict=True):
+        h = [w["embed"][c] + w["place"][i] for i, c in enumerate(window)]
+        for i, result in enumerate(results, half):
+            heads = []
+            for cut in (slice(a, a + part) for a in range(0, width, part)):
+                query = (normal(h[i]) @ w["q"])[cut]
+                weights = np.exp([query @ (normal(x) @ w["k"])[cut] / part**0.5 for x in h[: i + 1]])
+                heads.append(sum(a * (normal(x) @ w["v"])[cut] for a, x in zip(weights / weights.sum(), h)))
+            z = h[i] + np.concatenate(heads) @ w["heads"]
+            assert np.allclose(result, z + np.maximum(normal(z) @ w["inner"] + w["bias"][0], 0) @ w["outer"], atol=1e-5)
+
+
 def test_shares_of_ids_after_another_add_up_to_one():
     counts = np.ones(1 << 16)
     counts[:1000] = np.arange(1000, 0, -1) * 1000
