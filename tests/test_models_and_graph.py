@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from farebox.plans import graph, models
 from farebox.sources.tables import trips_at
@@ -32,6 +34,21 @@ def test_tip_classifier_ranks_well(trips, scratch):
     assert r.auc >= 0.8
 
 
+def test_trees_read_equal_rows_once_with_their_number(spark):
+    read = []
+
+    class Trees(GBTRegressor):
+        def fit(self, dataset, params=None):
+            read.append(dataset.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("fare_amount"))).first())
+            return super().fit(dataset, params)
+
+    rows = spark.range(1200).select((F.col("id") % 4).cast("double").alias("trip_distance"), (F.col("id") % 3).alias("weekday"), (F.col("id") % 4 * 10 + F.col("id") % 2).cast("double").alias("fare_amount"))
+    model = models.fit_trees(rows, ["trip_distance", "weekday"], "fare_amount", Trees(maxIter=2, maxDepth=3))
+    assert [tuple(r) for r in read] == [(12, 1200.0, rows.agg(F.sum("fare_amount")).first()[0])]
+    found = model.transform(rows)
+    assert found.count() == 1200 and found.where(F.abs(F.col("prediction") - F.col("fare_amount")) > 1e-6).isEmpty()
+
+
 def test_lower_median_takes_the_lower_middle(spark):
     even = spark.createDataFrame([(v,) for v in [4.0, 1.0, 3.0, 2.0]], "x double")
     odd = spark.createDataFrame([(v,) for v in [5.0, 1.0, 3.0, 3.0, 2.0]], "x double")
