@@ -49,6 +49,20 @@ def test_trees_read_equal_rows_once_with_their_number(spark):
     assert found.count() == 1200 and found.where(F.abs(F.col("prediction") - F.col("fare_amount")) > 1e-6).isEmpty()
 
 
+def test_clusters_learn_from_parts_of_bounded_size(spark, trips, scratch, monkeypatch):
+    parts, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, frame: parts.append(frame.rdd.getNumPartitions()) or fit(self, frame))
+    sizes = {f"spark.sql.adaptive.{name}": spark.conf.get(f"spark.sql.adaptive.{name}") for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")}
+    try:
+        for name in sizes:
+            spark.conf.set(name, "50KB")
+        models.trip_feature_clusters(trips.coalesce(1), scratch, k=2).collect()
+    finally:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+    assert parts[0] > 1
+
+
 def test_lower_median_takes_the_lower_middle(spark):
     even = spark.createDataFrame([(v,) for v in [4.0, 1.0, 3.0, 2.0]], "x double")
     odd = spark.createDataFrame([(v,) for v in [5.0, 1.0, 3.0, 3.0, 2.0]], "x double")
